@@ -20,15 +20,16 @@ def clean_sales(feed: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
 
     Rows with NULL sales are ignored; among the rest the latest ``loaded_at``
     wins.  Rows equal in key and ``loaded_at`` are copies, so the winner is
-    unique.  The aggregate is a ``max`` over a (loaded_at, sales) struct, which
-    Spark computes partially on the map side: repeated deliveries collapse before
-    the shuffle, so a hot key never reaches one reducer in full.
+    unique.  ``max_by`` keeps primitive aggregation buffers, so Spark plans a
+    hash aggregate computed partially on the map side: repeated deliveries
+    collapse before the shuffle, and a hot key never reaches one reducer in full.
     """
-    winner = F.max(F.struct(F.col("loaded_at"), F.col("sales"))).alias("w")
-    agg = feed.where(F.col("sales").isNotNull()).groupBy(*SALES_KEY).agg(winner)
-    cols = [F.col("date"), F.col("store"), F.col("item"), F.col("w.sales").alias("sales")]
+    agg = feed.where(F.col("sales").isNotNull()).groupBy(*SALES_KEY).agg(
+        F.max_by("sales", "loaded_at").alias("sales"), F.max("loaded_at").alias("loaded_at")
+    )
+    cols = [F.col("date"), F.col("store"), F.col("item"), F.col("sales")]
     if keep_loaded_at:
-        cols.append(F.col("w.loaded_at").alias("loaded_at"))
+        cols.append(F.col("loaded_at"))
     return agg.select(*cols)
 
 

@@ -181,8 +181,7 @@ def forecast_reorder_decisions(requests: DataFrame, forecasts: DataFrame) -> Dat
     latest = (
         forecasts.where(F.col("run_date") <= F.col("date"))
         .groupBy("store", "item", "date")
-        .agg(F.max(F.struct("run_date", "p98")).alias("w"))
-        .select("store", "item", "date", F.col("w.p98").alias("p98"))
+        .agg(F.max_by("p98", "run_date").alias("p98"))
         .where(F.col("p98").isNotNull())
     )
     joined = requests.join(latest, ["store", "item", "date"], "inner")

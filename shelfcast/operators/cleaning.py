@@ -120,6 +120,7 @@ def lateness_report(feed: DataFrame) -> DataFrame:
 
 
 VERSIONED_PARTITION = "month"
+VERSIONED_SCHEMA = "date date, store bigint, item bigint, sales double, loaded_at timestamp_ntz, month string"
 
 
 def write_versioned(clean_with_loaded_at: DataFrame, path: str) -> None:
@@ -134,7 +135,7 @@ def write_versioned(clean_with_loaded_at: DataFrame, path: str) -> None:
 
 def read_versioned(spark, path: str) -> DataFrame:
     """Read a table written by :func:`write_versioned`."""
-    return spark.read.parquet(path).select("date", "store", "item", "sales", "loaded_at")
+    return spark.read.schema(VERSIONED_SCHEMA).parquet(path).select("date", "store", "item", "sales", "loaded_at")
 
 
 def upsert_versioned(spark, path: str, increment: DataFrame, staging: str) -> None:
@@ -149,13 +150,13 @@ def upsert_versioned(spark, path: str, increment: DataFrame, staging: str) -> No
     months = [r[0] for r in inc.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
     if not months:
         return
-    existing = spark.read.parquet(path).where(F.col(VERSIONED_PARTITION).isin(months))
+    existing = spark.read.schema(VERSIONED_SCHEMA).parquet(path).where(F.col(VERSIONED_PARTITION).isin(months))
     merged = merge_clean_sales(existing.drop(VERSIONED_PARTITION), inc).withColumn(
         VERSIONED_PARTITION, F.date_format("date", "yyyy-MM")
     )
     merged.write.mode("overwrite").partitionBy(VERSIONED_PARTITION).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(VERSIONED_SCHEMA).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(VERSIONED_PARTITION)

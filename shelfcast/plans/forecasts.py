@@ -113,7 +113,7 @@ def top_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def export_purchase_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the latest run's order lines with product codes as a CSV folder; return what was written."""
     lines = stock.latest_run_order(purchase_order(spark, base_dir), read_products(spark, base_dir))
-    return overwrite_csv(lines, table_path(spark, "purchase_order_export"))
+    return overwrite_csv(lines, table_path(spark, "purchase_order_export", base_dir))
 
 
 def value_kpis(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,14 +34,14 @@ def clean_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     their own table (see :func:`quarantine_sales_records`).
     """
     feed = read_daily_sales(spark, base_dir)
-    overwrite_parquet(cleaning.quarantine_records(feed), table_path(spark, "sales_quarantine"))
-    return overwrite_parquet(cleaning.clean_sales(feed), table_path(spark, "clean_daily_sales"))
+    overwrite_parquet(cleaning.quarantine_records(feed), table_path(spark, "sales_quarantine", base_dir))
+    return overwrite_parquet(cleaning.clean_sales(feed), table_path(spark, "clean_daily_sales", base_dir))
 
 
 def quarantine_sales_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw record the cleaning step does not use, with the reason; stored as its own table."""
     feed = read_daily_sales(spark, base_dir)
-    return overwrite_parquet(cleaning.quarantine_records(feed), table_path(spark, "sales_quarantine"))
+    return overwrite_parquet(cleaning.quarantine_records(feed), table_path(spark, "sales_quarantine", base_dir))
 
 
 def upsert_late_sales(spark: SparkSession, base_dir: str, load_time: dt.datetime = UPSERT_LOAD_TIME) -> DataFrame:
@@ -53,17 +53,17 @@ def upsert_late_sales(spark: SparkSession, base_dir: str, load_time: dt.datetime
     """
     feed = read_daily_sales(spark, base_dir)
     t = F.lit(load_time).cast("timestamp_ntz")
-    path = table_path(spark, "clean_sales_versioned")
+    path = table_path(spark, "clean_sales_versioned", base_dir)
     initial = cleaning.clean_sales(feed.where(F.col("loaded_at") < t), keep_loaded_at=True)
     cleaning.write_versioned(initial, path)
-    cleaning.upsert_versioned(spark, path, feed.where(F.col("loaded_at") >= t), table_path(spark, "clean_sales_staging"))
+    cleaning.upsert_versioned(spark, path, feed.where(F.col("loaded_at") >= t), table_path(spark, "clean_sales_staging", base_dir))
     return cleaning.read_versioned(spark, path).select("date", "store", "item", "sales")
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training feature table, stored in place of any earlier version."""
     table = features.feature_table(clean_sales_of(spark, base_dir))
-    return overwrite_parquet(table, table_path(spark, "feature_table"))
+    return overwrite_parquet(table, table_path(spark, "feature_table", base_dir))
 
 
 def feature_table_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,9 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a job's output table ``name`` inside the shared folder."""
-    return os.path.join(shared_dir(spark), "shelfcast", "tables", name)
+def table_path(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
+    """Location of a job's output table ``name`` inside the shared folder.
+
+    With ``base_dir``, the table is kept apart per input folder, so runs over
+    different inputs never replace each other's tables.
+    """
+    leaf = name if base_dir is None else f"{name}-{dataset_key(base_dir)}"
+    return os.path.join(shared_dir(spark), "shelfcast", "tables", leaf)
 
 
 def model_path(spark: SparkSession, name: str) -> str:
@@ -48,3 +53,10 @@ def model_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)
+
+
+def dataset_key(base_dir: str) -> str:
+    """A short stable key of an input folder, so models and stream progress of different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import non_negative
 from shelfcast.models.point import BoostingSettings, fit_point, fit_point_early_stopped, loss_per_round, predict_point
 from shelfcast.models.quantile import QuantileModel, fit_quantiles
-from shelfcast.models.recursive import PointAsMedian, recursive_model_forecast
+from shelfcast.models.recursive import FoldModels, PointAsMedian, recursive_model_forecast
 from shelfcast.operators import evaluation, features, profiling, requests as req, splits, stock
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.plans import sales
@@ -28,7 +28,7 @@ SQUARED = BoostingSettings(loss="squared")
 ABSOLUTE = BoostingSettings(loss="absolute", rate=0.3)
 EARLY_STOP = BoostingSettings(loss="squared", rounds=60, rate=0.1)
 PATIENCE = 10
-BACKTEST = BoostingSettings(loss="squared", rounds=12, depth=4, rate=0.25, validation_tol=0.001)
+BACKTEST = BoostingSettings(loss="squared", rounds=15, depth=4, rate=0.2, validation_tol=0.0001)
 KEYS = ["store", "item"]
 
 
@@ -184,7 +184,8 @@ def holdout_quantile_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     model.save(model_path(spark, f"holdout_quantile_model-{dataset_key(base_dir)}"))
     rows = base.withColumn("cutoff", F.lit(cutoff))
     fc = recursive_model_forecast(model, rows, rows).drop("cutoff")
-    fc = overwrite_parquet(fc, table_path(spark, "holdout_forecast", base_dir))
+    fc = overwrite_parquet(fc.select("date", "store", "item", "sales", "lower_ci", "predicted_sales", "upper_ci"),
+                           table_path(spark, "holdout_forecast", base_dir))
     metrics = fc.agg(
         evaluation.mae("sales", "predicted_sales").alias("mae"),
         evaluation.rmse("sales", "predicted_sales").alias("rmse"),
@@ -236,31 +237,33 @@ def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "year int, train_rows bigint, test_rows bigint, mae double")
 
 
-def _fold_metrics(clean: DataFrame, cutoff: dt.date) -> DataFrame:
-    c = F.lit(cutoff)
-    end = F.add_months(c, 1)
-    fold = features.fold_features(clean.where(F.col("date") < end), cutoff)
+def _fold_model(clean: DataFrame, cutoff: dt.date):
+    """Point model of one fold: features rebuilt inside the fold, stopped early on its validation rows."""
+    fold = features.fold_features(clean.where(F.col("date") < F.lit(cutoff)), cutoff)
     train = fold.where(F.col("side") == "train")
-    flagged = with_roles(train, cutoff).persist()
-    model = fit_point_early_stopped(flagged.where(~F.col("is_validation")), flagged.where(F.col("is_validation")), BACKTEST, PATIENCE)
-    flagged.unpersist()
-    rows = clean.where(F.col("date") < end).withColumn("cutoff", c)
-    fc = recursive_model_forecast(PointAsMedian(model), rows, rows, quantiles=False)
-    return evaluation.fold_metrics(fc.withColumn("month", F.date_format("cutoff", "yyyy-MM")), ["month"], "sales", "predicted_sales")
+    flagged = with_roles(train, cutoff)
+    return PointAsMedian(fit_point(flagged, BACKTEST, validation_col="is_validation"))
 
 
 def walk_forward_backtest(spark: SparkSession, base_dir: str, parallel_folds: int = 4) -> DataFrame:
-    """Refit and recursively forecast each monthly fold; one row of accuracy per fold.
+    """Refit each monthly fold and forecast its month recursively; one row of accuracy per fold.
 
-    Folds share no state.  Their jobs are independent, so several folds are
-    submitted at once from driver threads and run side by side on the cluster.
+    Folds share no state: each gets its own features, validation rows and
+    model.  The fits are independent jobs, submitted a few at a time from
+    driver threads; the recursion then runs every fold together, scoring each
+    fold's series with its own model, one job per forecast day.
     """
     clean = overwrite_parquet(sales.clean_sales_of(spark, base_dir), table_path(spark, "walk_forward_clean", base_dir))
-    cutoffs = [r["cutoff"] for r in splits.monthly_cutoffs(clean).select("cutoff").orderBy("cutoff").collect()]
+    folds = splits.monthly_cutoffs(clean)
+    cutoffs = [r["cutoff"] for r in folds.select("cutoff").orderBy("cutoff").collect()]
     with ThreadPoolExecutor(max_workers=parallel_folds) as pool:
-        parts = list(pool.map(lambda c: _fold_metrics(clean, c).collect(), cutoffs))
-    data = [tuple(r) for rows in parts for r in rows]
-    return spark.createDataFrame(data, "month string, mae double, rmse double, mape_pct double")
+        models = dict(zip(cutoffs, pool.map(lambda c: _fold_model(clean, c), cutoffs)))
+    from shelfcast.plans.recursion import fold_rows
+
+    history, horizon = fold_rows(clean, folds)
+    fc = recursive_model_forecast(FoldModels(models), history, horizon, quantiles=False)
+    fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))
+    return evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales")
 
 
 # ---------------------------------------------------------------- stock requests

@@ -71,9 +71,11 @@ def start_request_stream(
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """All answers written so far."""
-    return spark.read.schema(ANSWER_SCHEMA).parquet(os.path.join(out_dir, "answers"))
+    cols = [c.split()[0] for c in ANSWER_SCHEMA.split(", ")]
+    return spark.read.schema(ANSWER_SCHEMA).parquet(os.path.join(out_dir, "answers")).select(*cols)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rejects written so far."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(os.path.join(out_dir, "rejects"))
+    cols = [c.split()[0] for c in REJECT_SCHEMA.split(", ")]
+    return spark.read.schema(REJECT_SCHEMA).parquet(os.path.join(out_dir, "rejects")).select(*cols)

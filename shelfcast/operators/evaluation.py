@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import EPSILON, non_negative
+from shelfcast.operators.quantiles import exact_percentiles
 
 FORECAST_KEY = ["run_date", "store", "item", "date"]
 QUANTILE_LEVELS = ((0.05, "p5"), (0.6, "p60"), (0.98, "p98"))
@@ -129,14 +130,20 @@ def pinball_loss(evaluated: DataFrame, levels=QUANTILE_LEVELS) -> DataFrame:
 
 
 def residual_stats(evaluated: DataFrame, keys: Sequence[str] = ("run_date",), col: str = "residual") -> DataFrame:
-    """Per group: rows, mean, population deviation, interpolated quartiles and IQR."""
+    """Per group: rows, mean, population deviation, interpolated quartiles and IQR.
+
+    The quartiles come from a distributed selection, so a large group is never
+    held in one aggregation buffer.
+    """
     e = F.col(col)
-    agg = evaluated.groupBy(*keys).agg(
+    keys = list(keys)
+    moments = evaluated.groupBy(*keys).agg(
         F.count(e).alias("rows"),
         F.avg(e).alias("mean"),
         F.stddev_pop(e).alias("std"),
-        F.percentile(e, [0.25, 0.5, 0.75]).alias("_q"),
     )
+    quartiles = exact_percentiles(evaluated, keys, col, [0.25, 0.5, 0.75])
+    agg = moments.join(quartiles, keys, "left")
     return agg.select(
         *keys, "rows", "mean", "std",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),

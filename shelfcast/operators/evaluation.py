@@ -84,9 +84,13 @@ def accuracy_by(evaluated: DataFrame, keys: Sequence[str], actual: str = "sales"
     )
 
 
-def fold_metrics(evaluated: DataFrame, keys: Sequence[str], actual: str = "sales", predicted: str = "p60") -> DataFrame:
-    """MAE, RMSE and ordinary MAPE per fold, as a walk-forward loop reports them."""
+def fold_metrics(
+    evaluated: DataFrame, keys: Sequence[str], actual: str = "sales", predicted: str = "p60", with_rows: bool = False
+) -> DataFrame:
+    """MAE, RMSE and ordinary MAPE per fold, as a walk-forward loop reports them (and its row count)."""
+    rows = [F.count(F.lit(1)).alias("rows")] if with_rows else []
     return evaluated.groupBy(*keys).agg(
+        *rows,
         mae(actual, predicted).alias("mae"),
         rmse(actual, predicted).alias("rmse"),
         mape(actual, predicted).alias("mape_pct"),

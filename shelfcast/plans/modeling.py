@@ -183,7 +183,7 @@ def holdout_quantile_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     model = train_quantile_model(train, cutoff)
     model.save(model_path(spark, f"holdout_quantile_model-{dataset_key(base_dir)}"))
     rows = base.withColumn("cutoff", F.lit(cutoff))
-    fc = recursive_model_forecast(model, rows, rows).drop("cutoff")
+    fc = recursive_model_forecast(model, rows).drop("cutoff")
     fc = overwrite_parquet(fc.select("date", "store", "item", "sales", "lower_ci", "predicted_sales", "upper_ci"),
                            table_path(spark, "holdout_forecast", base_dir))
     metrics = fc.agg(
@@ -209,7 +209,7 @@ def detrended_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     fold = features.fold_features(detrended, cutoff)
     model = train_quantile_model(fold.where(F.col("side") == "train"), cutoff)
     rows = detrended.withColumn("cutoff", c)
-    fc = recursive_model_forecast(model, rows, rows, clip=False).drop("cutoff", "sales")
+    fc = recursive_model_forecast(model, rows, clip=False).drop("cutoff", "sales")
     back = fc.join(stored.where(F.col("date") >= c), ["store", "item", "date"])
     return back.select(
         "date", "store", "item", "sales",
@@ -260,8 +260,7 @@ def walk_forward_backtest(spark: SparkSession, base_dir: str, parallel_folds: in
         models = dict(zip(cutoffs, pool.map(lambda c: _fold_model(clean, c), cutoffs)))
     from shelfcast.plans.recursion import fold_rows
 
-    history, horizon = fold_rows(clean, folds)
-    fc = recursive_model_forecast(FoldModels(models), history, horizon, quantiles=False)
+    fc = recursive_model_forecast(FoldModels(models), fold_rows(clean, folds), quantiles=False)
     fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))
     return evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales")
 

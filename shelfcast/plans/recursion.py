@@ -17,7 +17,7 @@ def holdout_formula_forecast(
     """Recursive forecast of every clean row on or after the holdout cutoff."""
     c = cutoff or splits.holdout_cutoff(clean)
     rows = clean.select("store", "item", "date", "sales", F.lit(c).alias("cutoff"))
-    out = recursive.recursive_forecast(rows, rows, model=model, quantiles=quantiles)
+    out = recursive.recursive_forecast(rows, model=model, quantiles=quantiles)
     return out.drop("cutoff")
 
 
@@ -31,46 +31,36 @@ def recursive_point_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return holdout_formula_forecast(clean_sales_of(spark, base_dir), quantiles=False)
 
 
-def fold_rows(clean: DataFrame, folds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """History and horizon rows of every fold, tagged with the fold's cutoff.
+def fold_rows(clean: DataFrame, folds: DataFrame) -> DataFrame:
+    """History and horizon rows of every fold, tagged with the fold's cutoff and ``is_horizon``.
 
     A fold sees only the 30 days before its cutoff as history and its month as
-    horizon, so each clean row joins at most two folds; the fold list is one
-    row per month.
+    horizon.  Each clean row is the horizon of its own month's fold and may be
+    history of the next fold, or of the one after (30 days back from a 1st
+    reaches two months back only from March).  The candidates come from one
+    ``explode`` per row, so the facts are scanned and shuffled once, and the
+    fold list (one row per month) joins on the cutoff.
     """
     f = folds.select("cutoff")
     lookback = recursive.LOOKBACK
-    # Each row belongs to the horizon of its own month's fold and to the
-    # history of the next fold (if within the look-back); an equi-join on
-    # month keeps the join linear.
     month = F.trunc("date", "month")
-    horizon = clean.select("store", "item", "date", "sales", month.alias("cutoff")).join(f, "cutoff")
-    next_month = F.add_months(month, 1)
-    history = (
-        clean.select("store", "item", "date", "sales", next_month.alias("cutoff"))
-        .where(F.col("date") >= F.date_sub("cutoff", lookback))
-        .join(f, "cutoff")
-    )
-    # A fold's look-back may also reach into the month before the previous one
-    # (30 days back from a 1st can cross into it only when that month is February).
-    prev2 = (
-        clean.select("store", "item", "date", "sales", F.add_months(month, 2).alias("cutoff"))
-        .where(F.col("date") >= F.date_sub("cutoff", lookback))
-        .join(f, "cutoff")
-    )
-    return history.unionByName(prev2), horizon
+    candidates = F.array(*[
+        F.struct(F.add_months(month, n).alias("cutoff"), F.lit(n == 0).alias(recursive.HORIZON_ROLE))
+        for n in range(3)
+    ])
+    tagged = clean.select("store", "item", "date", "sales", F.inline(candidates))
+    tagged = tagged.where(F.col(recursive.HORIZON_ROLE) | (F.col("date") >= F.date_sub("cutoff", lookback)))
+    return tagged.join(f, "cutoff")
 
 
 def walk_forward_formula_backtest(spark: SparkSession, base_dir: str, warmup_months: int = 11) -> DataFrame:
     """Walk-forward backtest of the formula model over every monthly fold in one plan."""
     clean = clean_sales_of(spark, base_dir)
     folds = splits.monthly_cutoffs(clean, warmup_months)
-    history, horizon = fold_rows(clean, folds)
-    fc = recursive.recursive_forecast(history, horizon, quantiles=False)
+    fc = recursive.recursive_forecast(fold_rows(clean, folds), quantiles=False)
     fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))
-    m = evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales")
-    n = fc.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-    return m.join(n, "month").select("month", "rows", "mae", "rmse", "mape_pct")
+    m = evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales", with_rows=True)
+    return m.select("month", "rows", "mae", "rmse", "mape_pct")
 
 
 def holdout_top_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -231,3 +231,38 @@ def normal_interval(evaluated: DataFrame, z: float = 1.96) -> DataFrame:
     )
     inside = ((F.col("lower") <= F.col("sales")) & (F.col("sales") <= F.col("upper"))).cast("int")
     return out.select("*", F.coalesce(inside, F.lit(0)).alias("inside"))
+
+
+def segment_bias(evaluated: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Signed error of the median forecast per run, store format and product category.
+
+    ``bias`` is the mean of ``p60 - sales`` (positive: over-forecast),
+    ``relative_bias_pct`` the summed error over summed sales (NULL when the
+    segment sold nothing) and ``over_forecast_pct`` the share of rows forecast
+    above their actual.  Rows are summed per (run, series) first, so the joins
+    with the store and product masters see one row per series and run instead
+    of one per day; series missing from a master fall in a NULL segment.
+    """
+    err = F.col("p60") - F.col("sales")
+    per_series = evaluated.groupBy("run_date", "store", "item").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(err).alias("_err"),
+        F.sum("sales").alias("_sales"),
+        F.count(F.when(err > 0, F.lit(1))).alias("_over"),
+    )
+    tagged = per_series.join(stores.select("store", "format"), "store", "left").join(
+        products.select("item", "category"), "item", "left"
+    )
+    agg = tagged.groupBy("run_date", "format", "category").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("_n").alias("rows"),
+        F.sum("_err").alias("_err"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_over").alias("_over"),
+    )
+    return agg.select(
+        "run_date", "format", "category", "series", "rows",
+        (F.col("_err") / F.col("rows")).alias("bias"),
+        F.when(F.col("_sales") != 0, F.lit(100.0) * F.col("_err") / F.col("_sales")).alias("relative_bias_pct"),
+        (F.lit(100.0) * F.col("_over") / F.col("rows")).alias("over_forecast_pct"),
+    )

@@ -38,6 +38,23 @@ def with_target(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(F.col("p98").isNotNull())
 
 
+def stockout_days(evaluated: DataFrame) -> DataFrame:
+    """Every evaluated day whose actual sales exceeded the stocked 98 percent forecast.
+
+    ``shortfall`` is the units that stocking p98 would have lost that day;
+    ``days_short`` and ``units_short`` total them over the series' run, from a
+    window over one series and run (at most the run's horizon of rows).
+    """
+    short = with_target(evaluated).where(F.col("sales") > F.col("p98"))
+    series_run = Window.partitionBy("run_date", "store", "item")
+    gap = F.col("sales") - F.col("p98")
+    return short.select(
+        "run_date", "store", "item", "date", "sales", "p98", gap.alias("shortfall"),
+        F.count(F.lit(1)).over(series_run).alias("days_short"),
+        F.sum(gap).over(series_run).alias("units_short"),
+    )
+
+
 def dynamic_kpis(evaluated: DataFrame) -> DataFrame:
     """KPIs of the dynamic policy: stock the 98 percent forecast."""
     return policy_kpis(with_target(evaluated), F.col("p98"), "dynamic")

@@ -9,7 +9,7 @@ from shelfcast.operators import evaluation, stock
 from shelfcast.plans.sales import clean_sales_of
 from shelfcast.session import table_path
 from shelfcast.sources.sinks import overwrite_csv
-from shelfcast.sources.tables import read_demand_forecasts, read_products
+from shelfcast.sources.tables import read_demand_forecasts, read_products, read_stores
 
 RESIDUAL_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
 
@@ -142,3 +142,15 @@ def series_history(spark: SparkSession, base_dir: str, store: int | None = None,
         F.row_number().over(w).alias("position"), "date",
         F.lit(store).cast("long").alias("store"), F.lit(item).cast("long").alias("item"), "sales", "p60", "p98",
     )
+
+
+def forecast_bias_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Systematic over- or under-forecasting of the median per run, store format and product category."""
+    return evaluation.segment_bias(
+        evaluated_forecasts(spark, base_dir), read_stores(spark, base_dir), read_products(spark, base_dir)
+    )
+
+
+def stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which stocking the 98 percent forecast would have run out, with the units short."""
+    return stock.stockout_days(evaluated_forecasts(spark, base_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
 from shelfcast.operators import cleaning, features, profiling, splits
-from shelfcast.session import table_path
+from shelfcast.session import ensure_checkpoint_dir, table_path
 from shelfcast.sources.sinks import overwrite_parquet
 from shelfcast.sources.tables import read_daily_sales
 
@@ -27,6 +27,17 @@ def clean_sales_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_daily_sales(spark, base_dir))
 
 
+def clean_sales_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean sales table, written once to the reliable checkpoint folder.
+
+    For jobs that read clean sales in several branches (lag windows and
+    profiles, fold tagging and fold bounds): each branch would otherwise scan
+    the raw feed and shuffle the cleaning aggregate again.
+    """
+    ensure_checkpoint_dir(spark)
+    return clean_sales_of(spark, base_dir).checkpoint()
+
+
 def clean_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw feed to one trusted value per series-day, store it, and store the quarantine.
 
@@ -62,13 +73,13 @@ def upsert_late_sales(spark: SparkSession, base_dir: str, load_time: dt.datetime
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training feature table, stored in place of any earlier version."""
-    table = features.feature_table(clean_sales_of(spark, base_dir))
+    table = features.feature_table(clean_sales_once(spark, base_dir))
     return overwrite_parquet(table, table_path(spark, "feature_table", base_dir))
 
 
 def feature_table_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table computed from the feed (not stored)."""
-    return features.feature_table(clean_sales_of(spark, base_dir))
+    return features.feature_table(clean_sales_once(spark, base_dir))
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:

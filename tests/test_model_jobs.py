@@ -116,3 +116,50 @@ def test_yearly_backtest_covers_every_later_year(spark, small_dir):
         assert r["test_rows"] == per_year[y]
         assert r["train_rows"] == sum(n for yy, n in per_year.items() if yy < y)
         assert r["mae"] is not None and r["mae"] >= 0
+
+
+def test_quantile_model_bands_hold_out(spark, small_dir, holdout):
+    _, train, test = holdout
+    pdf = modeling.fit_quantile_model(spark, small_dir).toPandas()
+    assert len(pdf) == test.count()
+    assert ((pdf["p5"] <= pdf["p60"]) & (pdf["p60"] <= pdf["p98"])).all()
+    pdf["mean"] = train.agg(F.avg("sales")).first()[0]
+    assert _mae(pdf, "p60") < _mae(pdf, "mean")
+    # The upper band is calibrated for 98 percent; held-out days must stay well above the median's share.
+    assert (pdf["sales"] <= pdf["p98"]).mean() >= 0.8
+
+
+def _tiny_feed(spark) -> str:
+    """Four series over 16 months with a NULL delivery, a repeated row and a late correction."""
+    import datetime as dt
+    import tempfile
+
+    from shelfcast.sources.tables import DAILY_SALES_SCHEMA
+
+    start, days = dt.date(2022, 1, 1), 485
+    rows = []
+    for store in (1, 2):
+        for item in (1, 2):
+            for d in range(days):
+                day = start + dt.timedelta(days=d)
+                value = float(10 * store + item + (d % 7) + d / 50)
+                rows.append((day, store, item, value, dt.datetime.combine(day, dt.time(6)) + dt.timedelta(days=1)))
+    day = start + dt.timedelta(days=400)
+    loaded = dt.datetime.combine(day, dt.time(6)) + dt.timedelta(days=3)
+    rows += [(day, 1, 1, None, loaded), rows[400], (day, 2, 2, 99.0, loaded)]
+    folder = tempfile.mkdtemp(prefix="shelfcast-tiny-")
+    spark.createDataFrame(rows, DAILY_SALES_SCHEMA).write.parquet(f"{folder}/daily_sales.parquet")
+    return folder
+
+
+def test_walk_forward_backtest_scores_every_fold_month(spark):
+    base = _tiny_feed(spark)
+    clean = sales.clean_sales_of(spark, base)
+    folds = {r["month"] for r in splits.monthly_cutoffs(clean).collect()}
+    assert len(folds) == 5
+    got = {r["month"]: r for r in modeling.walk_forward_backtest(spark, base).collect()}
+    assert set(got) == folds
+    for r in got.values():
+        assert r["mae"] >= 0 and r["rmse"] >= r["mae"] - 1e-9
+    # A smooth weekly pattern is learnable: every fold's error stays far below the series level.
+    assert max(r["mae"] for r in got.values()) < 10.0

@@ -218,7 +218,7 @@ def fast_similarity_sketch(sets: list[np.ndarray], t: int) -> np.ndarray:
     for i in range(2 * t):
         if not len(active):
             break
-        h = mix(np.concatenate([sets[k] for k in active]) + np.uint64(i + 1) * np.uint64(0x9E3779B97F4A7C15))
+        h = mix(np.concatenate([sets[k] for k in active]) + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64))
         row = np.repeat(active, [len(sets[k]) for k in active])
         if i < t:
             bins = ((h >> np.uint64(40)) * np.uint64(t) >> np.uint64(24)).astype(np.int64)

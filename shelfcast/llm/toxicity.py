@@ -15,8 +15,8 @@ from shelfcast.llm.common import session
 
 #: Labelled documents that the model is fitted on, at most.
 LEARN_ROWS = 12_000
-#: Buckets that terms are hashed to, and learning documents that must share a bucket for it to count.
-BUCKETS, LEAST_DOCS = 1 << 20, 4
+#: Buckets that terms are hashed to.
+BUCKETS = 1 << 20
 #: Size of the factors whose products weigh pairs of terms.
 FACTORS = 4
 #: Words whose terms a worker remembers.
@@ -98,8 +98,7 @@ class FactorizationMachine:
     """Logistic model of the terms present: a weight for each, and a product of factors for each pair."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, batch: int = 128) -> None:
-        met = np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]), minlength=BUCKETS)
-        kept = np.flatnonzero(met >= LEAST_DOCS)
+        kept = telling_terms(rows, labels)
         self.place = np.full(BUCKETS, -1, np.int32)
         self.place[kept] = np.arange(len(kept))
         rows = [self.place[r] for r in rows]
@@ -117,13 +116,13 @@ class FactorizationMachine:
             order = random.permutation(len(rows))
             for at in range(0, len(order), batch):
                 own = order[at : at + batch]
-                terms, row, scale = self._flat([rows[i] for i in own])
-                sums = self._sums(terms, row, scale, len(own))
-                error = _sigmoid(self._raw(terms, row, scale, sums)) - labels[own]
-                step = (error[row] * scale)[:, None]
+                terms, row = self._flat([rows[i] for i in own])
+                sums = self._sums(terms, row, len(own))
+                error = _sigmoid(self._raw(terms, row, sums)) - labels[own]
+                step = error[row][:, None]
                 places, inverse = np.unique(terms, return_inverse=True)
                 grad = np.zeros((len(places), 1 + FACTORS))
-                both = np.hstack([step, step * (sums[row] - self.factor[terms] * scale[:, None])])
+                both = np.hstack([step, step * (sums[row] - self.factor[terms])])
                 for k in range(1 + FACTORS):
                     grad[:, k] = np.bincount(inverse, both[:, k], len(places))
                 grad = grad / len(own) + 1e-5 * np.column_stack([self.weight[places], self.factor[places]])
@@ -135,22 +134,37 @@ class FactorizationMachine:
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
         """Chance that each text is toxic, given the places of its terms."""
-        terms, row, scale = self._flat(rows)
-        return _sigmoid(self._raw(terms, row, scale, self._sums(terms, row, scale, len(rows))))
+        terms, row = self._flat(rows)
+        return _sigmoid(self._raw(terms, row, self._sums(terms, row, len(rows))))
 
     @staticmethod
-    def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(r) for r in rows], np.int64)
         terms = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
-        return terms, np.repeat(np.arange(len(rows)), sizes), np.ones(len(terms))
+        return terms, np.repeat(np.arange(len(rows)), sizes)
 
-    def _sums(self, terms: np.ndarray, row: np.ndarray, scale: np.ndarray, n: int) -> np.ndarray:
-        return np.column_stack([np.bincount(row, self.factor[terms, k] * scale, n) for k in range(FACTORS)])
+    def _sums(self, terms: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+        return np.column_stack([np.bincount(row, self.factor[terms, k], n) for k in range(FACTORS)])
 
-    def _raw(self, terms: np.ndarray, row: np.ndarray, scale: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        own = self.weight[terms] * scale - 0.5 * ((self.factor[terms] ** 2).sum(axis=1) * scale**2)
+    def _raw(self, terms: np.ndarray, row: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        own = self.weight[terms] - 0.5 * (self.factor[terms] ** 2).sum(axis=1)
         return self.bias + np.bincount(row, own, len(sums)) + 0.5 * (sums**2).sum(axis=1)
 
 
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Terms that go with a label more often than chance explains, given how many terms are frequent enough to tell.
+
+    Most words are too rare to learn from; left in, they would let the model remember single documents.
+    """
+    flat = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
+    met = np.bincount(flat, minlength=BUCKETS)
+    toxic = np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), BUCKETS)
+    share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.nan_to_num(toxic * np.log(toxic / (met * share)))
+        gain += np.nan_to_num((met - toxic) * np.log((met - toxic) / (met * (1 - share))))
+    return np.flatnonzero(gain > np.log(max(2, np.count_nonzero(met >= 4))))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))

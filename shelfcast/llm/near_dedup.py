@@ -70,7 +70,14 @@ def class_components(heads: DataFrame, docs: DataFrame, percent: int, width: int
     members = stored(meets.join(sizes, "bucket"), "members")
     ids = stored(members.select(F.col("rep").alias("doc_id")).distinct(), "candidates")
     sets = stored(shingle_sets(with_keys(docs.select("doc_id", "text"), ids, "doc_id"), width), "sets")
+    return bucket_components(members, sets, percent)
 
+
+def bucket_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (rep, component_id) of sets (rep, shingles) that reach the similarity and share a bucket.
+
+    ``members`` (stored) has bucket, rep and n, the size of the bucket.  Sets without a link may be missing.
+    """
     known = members.groupBy("rep").agg(F.sum("n").alias("met"))
     ranked = members.join(known, "rep")
     hubs = ranked.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("rep")).alias("minus_rep")))["minus_rep"]).alias("hub"))

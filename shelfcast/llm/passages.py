@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import mix, session, stored, with_keys
-from shelfcast.llm.components import components
+from shelfcast.llm.near_dedup import bucket_components
 
 #: A cut is made where a word's hash is the smallest of this many words on either side; paragraphs have twice as many on average.
 REACH = 6
@@ -74,22 +74,15 @@ def tune_bands(similarity: float, miss: float) -> int:
 
 
 def _near_classes(docs: DataFrame, units: DataFrame) -> DataFrame:
-    """key, component of paragraphs that are linked with a different one."""
-    meets = units.select("key", F.explode("marks").alias("bucket"))
-    mixed = meets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    mixed = stored(mixed, "paragraph-buckets")
-    # In a bucket every paragraph is compared with the smallest and the largest key.
-    pairs = with_keys(meets, mixed.select("bucket"), "bucket").distinct().join(mixed, "bucket")
-    pairs = pairs.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-    pairs = stored(pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct(), "paragraph-pairs")
-    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paragraph-keys")
-    sets = with_keys(paragraphs(docs, 0), keys, "key").groupBy("key").agg(F.max("marks").alias("shingles"))
-    sets = stored(sets, "paragraph-sets")
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
-    both = both.select("a", "b", (F.size("x") + F.size("y")).alias("n"), F.size(F.array_intersect("x", "y")).alias("s"))
-    linked = components(both.where(f"100 * s >= {PERCENT} * (n - s)").select("a", "b"))
-    return linked.select(F.col("node").alias("key"), "component")
+    """key, component of paragraphs that are linked with a different one, compared like whole documents."""
+    meets = units.select(F.col("key").alias("rep"), F.explode("marks").alias("bucket"))
+    sizes = meets.groupBy("bucket").agg(F.min("rep").alias("low"), F.max("rep").alias("high"), F.count("*").alias("n"))
+    sizes = stored(sizes.where("low < high").select("bucket", "n"), "paragraph-buckets")
+    members = stored(with_keys(meets, sizes.select("bucket"), "bucket").distinct().join(sizes, "bucket"), "paragraph-members")
+    keys = stored(members.select(F.col("rep").alias("key")).distinct(), "paragraph-keys")
+    sets = with_keys(paragraphs(docs, 0), keys, "key").groupBy(F.col("key").alias("rep")).agg(F.max("marks").alias("shingles"))
+    linked = bucket_components(members, stored(sets, "paragraph-sets"), PERCENT)
+    return linked.select(F.col("rep").alias("key"), F.col("component_id").alias("component"))
 
 
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:

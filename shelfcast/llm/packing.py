@@ -17,8 +17,8 @@ from shelfcast.llm.common import session, stored
 
 #: Pieces packed together.  Each group of this size can leave a sequence or two less full than one large group would.
 BLOCK_PIECES = 10_000
-#: Words whose token ids a worker remembers (some 100 MB at most).
-KNOWN_WORDS = 400_000
+#: Words whose token ids a worker remembers (some 200 MB at most).
+KNOWN_WORDS = 1_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _WORKER: dict = {}
@@ -131,22 +131,58 @@ def _word_ids(model):
     """A function from UTF-8 text to its token ids, as little-endian 32-bit numbers.
 
     The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words in order.  Each worker remembers frequent words.
+    text are those of its words in order.  Each worker remembers the words it has met.
     """
     if _WORKER.get("model") != model.value:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _WORKER.update(model=model.value, tokenizer=Tokenizer.from_str(model.value), words={})
-    tokenizer = _WORKER["tokenizer"]
+        _WORKER.update(model=model.value, words=WordIds(Tokenizer.from_str(model.value)))
+    return _WORKER["words"].of
 
-    def ids(text: bytes) -> bytes:
-        words, known = text.split(), _WORKER["words"]
-        new = list(set(words).difference(known))
+
+class WordIds(dict):
+    """Token ids by word, for a tokenizer that splits words into runs of letters and of punctuation."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.comma = self._encode(",")
+        self.lower = bytes.lower if (self._encode("A") == self._encode("a")).all() else bytes
+        self.ends = {b".": self._encode(".").tobytes(), b",": self.comma.tobytes()}
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a text."""
+        words = text.split()
+        new = {w for w in set(words) if w not in self}
         if new:
-            if len(known) > KNOWN_WORDS:
-                known = _WORKER["words"] = {}
-                new = list(set(words))
-            coded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in coded]))
-        return b"".join(map(known.__getitem__, words))
-
-    return ids
+            if len(self) > KNOWN_WORDS:
+                self.clear()
+                new = set(words)
+            self._learn(new)
+        return b"".join(map(self.__getitem__, words))
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Words of letters only, with or without a full stop or comma, are encoded together, between commas."""
+        plain, stems = {}, []
+        for word in new:
+            end = word[-1:] if word[-1:] in self.ends and word[-2:-1].isalpha() else b""
+            stem = word[: len(word) - len(end)]
+            stem = self.lower(stem) if stem.isascii() else stem
+            text = stem.decode()
+            if len(self.comma) == 1 and text.isalpha():
+                plain[word] = (stem, end)
+                if stem not in self:
+                    self[stem] = b""
+                    stems.append((stem, text))
+            else:
+                self[word] = self._encode(word.decode()).tobytes()
+        if stems:
+            ids = self._encode(",".join(t for _, t in stems))
+            cuts = np.flatnonzero(ids == self.comma[0])
+            data, at = ids.tobytes(), 0
+            for (stem, _), cut in zip(stems, [*(4 * cuts).tolist(), len(data)]):
+                self[stem] = data[at:cut]
+                at = cut + 4
+        for word, (stem, end) in plain.items():
+            self[word] = self[stem] + self.ends[end] if end else self[stem]

@@ -125,7 +125,7 @@ def cut_text(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     """
     words = text.lower().split()
     none = np.empty(0, np.int64)
-    if len(words) <= 2 * REACH:
+    if len(words) < 2 * REACH + 2:
         return none, none, none.view(np.uint64), none
     h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     # The hash of a word and its successor: frequent words alone would set the cuts.

@@ -8,6 +8,7 @@ as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def first_rows_flag(df: DataFrame, n_first: int, order: list[str]) -> DataFrame:
 def ratio_split(clean: DataFrame, share: float = 0.7) -> DataFrame:
     """The earliest ``floor(share * N)`` rows by (date, store, item) train, the rest test."""
     n = clean.count()
-    n_train = int(share * n)
+    n_train = int(Decimal(str(share)) * n)
     flagged = first_rows_flag(clean, n_train, ["date", "store", "item"])
     return flagged.select(
         *[c for c in clean.columns],
@@ -105,7 +106,7 @@ def validation_slice(train: DataFrame, cutoff: dt.date, min_rows: int = 100, fal
         role = F.when(F.col("date") >= start, F.lit("validation")).otherwise(F.lit("fit"))
         return train.select(*train.columns, role.alias("role"))
     n = train.count()
-    flagged = first_rows_flag(train, int(fallback_share * n), ["date", "store", "item"])
+    flagged = first_rows_flag(train, int(Decimal(str(fallback_share)) * n), ["date", "store", "item"])
     return flagged.select(
         *train.columns,
         F.when(F.col("_first"), F.lit("fit")).otherwise(F.lit("validation")).alias("role"),
@@ -124,9 +125,7 @@ def monthly_cutoffs(clean: DataFrame, warmup_months: int = 11) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("test_rows"), F.count_distinct("store", "item").alias("test_series"))
     )
     bounds = clean.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return per_month.limit(0)
-    start = F.add_months(F.lit(bounds["lo"]), warmup_months)
+    start = F.add_months(F.lit(bounds["lo"]).cast("date"), warmup_months)
     first_cut = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
     w = Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
     folds = per_month.select(
@@ -135,7 +134,7 @@ def monthly_cutoffs(clean: DataFrame, warmup_months: int = 11) -> DataFrame:
         "test_rows",
         "test_series",
     )
-    return folds.where((F.col("cutoff") >= first_cut) & (F.col("cutoff") <= F.lit(bounds["hi"]))).select(
+    return folds.where((F.col("cutoff") >= first_cut) & (F.col("cutoff") <= F.lit(bounds["hi"]).cast("date"))).select(
         "cutoff",
         F.date_format("cutoff", "yyyy-MM").alias("month"),
         "train_rows",

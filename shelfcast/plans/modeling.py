@@ -13,14 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import with_calendar
 from shelfcast.functions.numeric import non_negative
 from shelfcast.models.point import BoostingSettings, fit_point, fit_point_early_stopped, loss_per_round, predict_point
 from shelfcast.models.quantile import QuantileModel, fit_quantiles
-from shelfcast.models.recursive import FoldModels, PointAsMedian, recursive_model_forecast
+from shelfcast.models.recursive import PointAsMedian, recursive_model_forecast
 from shelfcast.operators import evaluation, features, profiling, requests as req, splits, stock
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
+from shelfcast.operators.recursive import LOOKBACK
 from shelfcast.plans import sales
-from shelfcast.session import dataset_key, model_path, table_path
+from shelfcast.session import dataset_key, model_path, path_exists, table_path
 from shelfcast.sources.sinks import overwrite_parquet
 from shelfcast.sources.tables import read_stock_requests
 
@@ -37,24 +39,20 @@ KEYS = ["store", "item"]
 def holdout_inputs(spark: SparkSession, base_dir: str):
     """The stored feature table, its holdout cutoff, and its train and test rows."""
     ft = sales.build_feature_table(spark, base_dir)
-    cutoff = splits.holdout_cutoff(ft)
+    cutoff = splits.holdout_cutoff(sales.clean_sales_of(spark, base_dir))
     c = F.lit(cutoff)
     return ft, cutoff, ft.where(F.col("date") < c), ft.where(F.col("date") >= c)
 
 
 def with_roles(train: DataFrame, cutoff: dt.date) -> DataFrame:
     """Train rows with ``is_validation``: the month before the cutoff (or the latest 20 percent)."""
-    cols = train.columns
-    roles = splits.validation_slice(train.select("date", "store", "item", "sales"), cutoff)
-    flagged = train.join(roles.select("date", "store", "item", "role"), ["date", "store", "item"])
-    return flagged.select(*cols, (F.col("role") == "validation").alias("is_validation"))
+    roles = splits.validation_slice(train, cutoff)
+    return roles.select(*train.columns, (F.col("role") == "validation").alias("is_validation"))
 
 
-def _load_or(path: str, build):
-    try:
-        return QuantileModel.load(path)
-    except Exception:
-        return build()
+def _load_or(spark: SparkSession, path: str, build):
+    """The saved model, or a new one if none was saved; a model that can't be read is an error."""
+    return QuantileModel.load(path) if path_exists(spark, f"{path}/calibration/_SUCCESS") else build()
 
 
 # ---------------------------------------------------------------- point models
@@ -127,7 +125,7 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quantile models
 
-def train_quantile_model(train: DataFrame, cutoff: dt.date, settings: BoostingSettings = SQUARED) -> QuantileModel:
+def train_quantile_model(train: DataFrame, cutoff: dt.date, settings: BoostingSettings = ABSOLUTE) -> QuantileModel:
     """Fit on train rows outside the validation slice; calibrate on the slice."""
     flagged = with_roles(train, cutoff).persist()
     model = fit_quantiles(flagged.where(~F.col("is_validation")), flagged.where(F.col("is_validation")), settings)
@@ -153,7 +151,7 @@ def fit_quantile_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the whole feature table with the saved quantile model (fitted first if none is saved)."""
-    model = _load_or(model_path(spark, f"quantile_model-{dataset_key(base_dir)}"), lambda: quantile_model(spark, base_dir))
+    model = _load_or(spark, model_path(spark, f"quantile_model-{dataset_key(base_dir)}"), lambda: quantile_model(spark, base_dir))
     ft = sales.build_feature_table(spark, base_dir)
     return model.transform(ft).select("date", "store", "item", "p5", "p60", "p98")
 
@@ -237,32 +235,32 @@ def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "year int, train_rows bigint, test_rows bigint, mae double")
 
 
-def _fold_model(clean: DataFrame, cutoff: dt.date):
-    """Point model of one fold: features rebuilt inside the fold, stopped early on its validation rows."""
-    fold = features.fold_features(clean.where(F.col("date") < F.lit(cutoff)), cutoff)
-    train = fold.where(F.col("side") == "train")
-    flagged = with_roles(train, cutoff)
-    return PointAsMedian(fit_point(flagged, BACKTEST, validation_col="is_validation"))
+def _fold_accuracy(clean: DataFrame, lagged: DataFrame, cutoff: dt.date) -> tuple:
+    """Fit one fold's model on rows before its cutoff, forecast its month recursively, and score it."""
+    c = F.lit(cutoff)
+    flagged = with_roles(lagged.where(F.col("date") < c), cutoff)
+    model = PointAsMedian(fit_point(flagged, BACKTEST, validation_col="is_validation"))
+    near = clean.where((F.col("date") >= F.date_sub(c, LOOKBACK)) & (F.col("date") < F.add_months(c, 1)))
+    fc = recursive_model_forecast(model, near.withColumn("cutoff", c), quantiles=False)
+    fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))
+    return tuple(evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales").first())
 
 
-def walk_forward_backtest(spark: SparkSession, base_dir: str, parallel_folds: int = 4) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, base_dir: str, parallel_folds: int = 8) -> DataFrame:
     """Refit each monthly fold and forecast its month recursively; one row of accuracy per fold.
 
-    Folds share no state: each gets its own features, validation rows and
-    model.  The fits are independent jobs, submitted a few at a time from
-    driver threads; the recursion then runs every fold together, scoring each
-    fold's series with its own model, one job per forecast day.
+    Lags only look back, so one stored table of lag features serves every fold,
+    cut at the fold's cutoff.  Nothing else is shared: each fold has its own
+    validation rows, model and forecast state.  Folds are independent jobs,
+    submitted a few at a time from driver threads, which get one row each back.
     """
     clean = overwrite_parquet(sales.clean_sales_of(spark, base_dir), table_path(spark, "walk_forward_clean", base_dir))
-    folds = splits.monthly_cutoffs(clean)
-    cutoffs = [r["cutoff"] for r in folds.select("cutoff").orderBy("cutoff").collect()]
+    lagged = features.row_lags(with_calendar(clean, with_day=False)).dropna(subset=features.FEATURE_COLUMNS)
+    lagged = overwrite_parquet(lagged, table_path(spark, "walk_forward_features", base_dir))
+    cutoffs = [r["cutoff"] for r in splits.monthly_cutoffs(clean).select("cutoff").orderBy("cutoff").collect()]
     with ThreadPoolExecutor(max_workers=parallel_folds) as pool:
-        models = dict(zip(cutoffs, pool.map(lambda c: _fold_model(clean, c), cutoffs)))
-    from shelfcast.plans.recursion import fold_rows
-
-    fc = recursive_model_forecast(FoldModels(models), fold_rows(clean, folds), quantiles=False)
-    fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))
-    return evaluation.fold_metrics(fc, ["month"], "sales", "predicted_sales")
+        rows = list(pool.map(lambda c: _fold_accuracy(clean, lagged, c), cutoffs))
+    return spark.createDataFrame(rows, "month string, mae double, rmse double, mape_pct double")
 
 
 # ---------------------------------------------------------------- stock requests
@@ -283,7 +281,7 @@ def score_stock_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdout_model(spark: SparkSession, base_dir: str) -> QuantileModel:
     """The saved holdout quantile model of this input folder, fitted and saved first if there is none."""
-    return _load_or(model_path(spark, f"holdout_quantile_model-{dataset_key(base_dir)}"), lambda: _fit_holdout_model(spark, base_dir))
+    return _load_or(spark, model_path(spark, f"holdout_quantile_model-{dataset_key(base_dir)}"), lambda: _fit_holdout_model(spark, base_dir))
 
 
 def _fit_holdout_model(spark: SparkSession, base_dir: str) -> QuantileModel:

@@ -28,7 +28,7 @@ from shelfcast.llm.components import components
 #: Bands and coordinates per band.  Sets of similarity 0.85 miss each other in all bands once in a million pairs.
 BANDS, ROWS = 36, 7
 #: Shingles (8 bytes each) that one block of a bucket may hold, and that a task gathers.
-BLOCK_SHINGLES, TASK_SHINGLES = 1_000_000, 4_000_000
+BLOCK_SHINGLES, TASK_SHINGLES = 500_000, 1_000_000
 #: Text bytes sketched together.
 CHUNK_BYTES = 8_000_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)

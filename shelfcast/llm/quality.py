@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import WHITE_SPACE, session, stored, words_of
 
 #: Measures that a document is judged by, each with the smallest distance from the quartiles that may be an outlier.
 MEASURES = {
-    "mean_word_chars": (F.col("word_chars") / F.col("n_words"), 3.0),
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), 0.1),
-    "dup_line_rate": (F.col("n_dup_lines") * 10 / F.col("n_words"), 0.2),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
+    "mean_word_chars": ("try_divide(word_chars, n_words)", 3.0),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.1),
+    "dup_line_rate": ("try_divide(10 * n_dup_lines, n_words)", 0.2),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.1),
 }
 #: Words in a window; a window found twice counts all its words as repeated.
 WINDOW = 8
@@ -22,11 +22,11 @@ def judge(docs: DataFrame, spread: float = 3.0) -> DataFrame:
     """Measure every row of ``docs`` (doc_id, text, lang, source) and keep what is usual for its kind.
 
     A document fails the base rules with fewer than 20 words, or if over 30% of
-    its words are in repeated windows.  Of the others, quantile sketches are
-    made per language and source and merged per language.  A document is kept
-    if each measure is within ``spread`` times the quartile range (and a least
-    distance) of the quartiles of its own group or of its language.  Null
-    languages and sources are groups of their own; a null text has no words.
+    its words are in repeated windows.  Of the others, each partition sketches
+    the quantiles per language and source, and the sketches are merged.  A
+    document is kept if each measure is within ``spread`` times the quartile
+    range (and a least distance) of the quartiles of its group.  Null languages
+    and sources are groups of their own; a null text has no words.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept.
     """
@@ -36,7 +36,7 @@ def judge(docs: DataFrame, spread: float = 3.0) -> DataFrame:
     limits = stored(thresholds(rows.where("not base_failed"), spread), "thresholds")
     usual = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        usual = usual & F.coalesce(value.between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
+        usual = usual & F.coalesce(F.expr(value).between(F.col(f"{name}_low"), F.col(f"{name}_high")), F.lit(True))
     limits = limits.withColumnsRenamed({"lang": "l", "source": "s"})
     joined = rows.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     return joined.select(
@@ -47,23 +47,15 @@ def judge(docs: DataFrame, spread: float = 3.0) -> DataFrame:
 
 def thresholds(rows: DataFrame, spread: float) -> DataFrame:
     """One row per language and source with the lowest and highest usual value of each measure."""
-    sketches = stored(
-        rows.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(v.cast("double")).alias(n) for n, (v, _) in MEASURES.items()]),
-        "sketches",
+    sketches = rows.groupBy("lang", "source").agg(
+        *[F.kll_sketch_agg_double(F.expr(v).cast("double")).alias(n) for n, (v, _) in MEASURES.items()]
     )
-    wide = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in MEASURES])
-    both = sketches.join(wide.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l")))
-
-    def fence(sketch: str, least: float, side: int) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        distance = F.greatest((high - low) * spread, F.lit(least))
-        return high + distance if side > 0 else low - distance
-
     limits = []
     for n, (_, least) in MEASURES.items():
-        limits.append(F.least(fence(n, least, -1), fence(f"all_{n}", least, -1)).alias(f"{n}_low"))
-        limits.append(F.greatest(fence(n, least, 1), fence(f"all_{n}", least, 1)).alias(f"{n}_high"))
-    return both.select("lang", "source", *limits)
+        low, high = (F.kll_sketch_get_quantile_double(n, F.lit(q)) for q in (0.25, 0.75))
+        distance = F.greatest((high - low) * spread, F.lit(least))
+        limits += [(low - distance).alias(f"{n}_low"), (high + distance).alias(f"{n}_high")]
+    return sketches.select("lang", "source", *limits)
 
 
 def measures(docs: DataFrame) -> DataFrame:

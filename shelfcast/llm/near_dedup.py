@@ -30,7 +30,7 @@ BANDS, ROWS = 36, 7
 #: Shingles (8 bytes each) that one block of a bucket may hold, and that a task gathers.
 BLOCK_SHINGLES, TASK_SHINGLES = 500_000, 1_000_000
 #: Text bytes sketched together.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 

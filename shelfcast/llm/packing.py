@@ -17,8 +17,8 @@ from shelfcast.llm.common import session, stored
 
 #: Pieces packed together.  Each group of this size can leave a sequence or two less full than one large group would.
 BLOCK_PIECES = 10_000
-#: Words whose token ids a worker remembers (some 200 MB at most).
-KNOWN_WORDS = 1_000_000
+#: Words whose token ids a worker remembers, some 200 bytes each.
+KNOWN_WORDS = 350_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _WORKER: dict = {}

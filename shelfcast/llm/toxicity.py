@@ -20,7 +20,7 @@ BUCKETS = 1 << 20
 #: Size of the factors whose products weigh pairs of terms.
 FACTORS = 4
 #: Words whose terms a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 #: First letters of a word that make a term of their own, so that inflected forms share one.
 STEMS = (4, 5)
 
@@ -67,11 +67,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms = Terms(np.arange(BUCKETS))
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [terms.of(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [terms.of(t).astype(np.int32).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = texts.mapInPandas(buckets, "doc_id long, toxic int, terms binary").toPandas().sort_values("doc_id")
-    rows = [np.frombuffer(t, np.int64) for t in sample["terms"]]
+    rows = [np.frombuffer(t, np.int32) for t in sample["terms"]]
     return FactorizationMachine(rows, sample["toxic"].to_numpy())
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from shelfcast.llm.common import session, stored
 
@@ -143,10 +143,18 @@ class WordIds(dict):
     """Token ids by word, for a tokenizer that splits words into runs of letters and of punctuation."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer = self.letters = tokenizer
         self.comma = self._encode(",")
         self.lower = bytes.lower if (self._encode("A") == self._encode("a")).all() else bytes
         self.ends = {b".": self._encode(".").tobytes(), b",": self.comma.tobytes()}
+        # Words of letters need none of the patterns that the file splits texts by; without them the same model is faster.
+        fast = Tokenizer.from_str(tokenizer.to_str())
+        fast.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        split = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        fast.pre_tokenizer = pre_tokenizers.Sequence(split)
+        probe = "Words , Straße , e\u0301te\u0301 , слово , 漢字"
+        if self._encode(probe).tolist() == self._encode(probe, fast).tolist():
+            self.letters = fast
 
     def of(self, text: bytes) -> bytes:
         """The ids of a text."""
@@ -154,13 +162,14 @@ class WordIds(dict):
         new = {w for w in set(words) if w not in self}
         if new:
             if len(self) > KNOWN_WORDS:
-                self.clear()
-                new = set(words)
+                for word in list(self)[KNOWN_WORDS // 2 :]:  # the first words met are the frequent ones
+                    del self[word]
+                new = {w for w in set(words) if w not in self}
             self._learn(new)
         return b"".join(map(self.__getitem__, words))
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _encode(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: set[bytes]) -> None:
         """Words of letters only, with or without a full stop or comma, are encoded together, between commas."""
@@ -170,7 +179,7 @@ class WordIds(dict):
             stem = word[: len(word) - len(end)]
             stem = self.lower(stem) if stem.isascii() else stem
             text = stem.decode()
-            if len(self.comma) == 1 and text.isalpha():
+            if len(self.comma) == 1 and text.isalpha() and text.lower().isalpha():
                 plain[word] = (stem, end)
                 if stem not in self:
                     self[stem] = b""
@@ -178,7 +187,7 @@ class WordIds(dict):
             else:
                 self[word] = self._encode(word.decode()).tobytes()
         if stems:
-            ids = self._encode(",".join(t for _, t in stems))
+            ids = self._encode(" , ".join(t for _, t in stems), self.letters)
             cuts = np.flatnonzero(ids == self.comma[0])
             data, at = ids.tobytes(), 0
             for (stem, _), cut in zip(stems, [*(4 * cuts).tolist(), len(data)]):

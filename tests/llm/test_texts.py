@@ -41,6 +41,14 @@ def test_packed_pieces_hold_every_token(odd_docs, odd_rows):
         assert end <= 2048
 
 
+def test_word_ids_join_to_those_of_the_text():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = ["don't, it's l'été a.b, ., ,, x.. O'Neil's H\u0331a, é. Ⅷ, 漢字。, İstanbul ŉ ﬁ ΑΣ, ΑΣ", "The the THE, the. e\u0301 e\u0301,", "a\u00a0b\u2003c"]
+    words = packing.WordIds(tokenizer)
+    for text in texts * 2:
+        assert words.of(text.encode()) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.sort(np.random.default_rng(2).integers(1, 100, 500))[::-1]

@@ -83,14 +83,19 @@ def nan_to_null(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)).alias(c)
 
 
+def without_nan(df: DataFrame) -> DataFrame:
+    """``df`` with NaN turned into NULL in double columns; batch or stream."""
+    return df.select(*[nan_to_null(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in df.schema.fields])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a declared schema, turning NaN into NULL in double columns."""
-    df = spark.read.schema(schema).parquet(path)
-    cols = [
-        nan_to_null(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    return without_nan(spark.read.schema(schema).parquet(path))
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw point-of-sale feed from CSV files with a header line and the columns of the Parquet feed in order."""
+    return without_nan(spark.read.schema(DAILY_SALES_SCHEMA).option("header", True).csv(path))
 
 
 def _path(base_dir: str, name: str) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.cleaning import VERSIONED_SCHEMA, upsert_versioned
-from shelfcast.sources.tables import DAILY_SALES_SCHEMA
+from shelfcast.session import path_exists
+from shelfcast.sources.tables import DAILY_SALES_SCHEMA, without_nan
 
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
@@ -26,10 +27,8 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
 
 def ensure_clean_table(spark: SparkSession, table: str) -> None:
     """Create an empty clean table at ``table`` unless one is there."""
-    try:
-        spark.read.schema(VERSIONED_SCHEMA).parquet(table).limit(1).collect()
-    except Exception:
-        spark.createDataFrame([], VERSIONED_SCHEMA).write.mode("overwrite").partitionBy("month").parquet(table)
+    if not path_exists(spark, table):
+        spark.createDataFrame([], VERSIONED_SCHEMA).write.partitionBy("month").parquet(table)
 
 
 def start_sales_feed(
@@ -49,7 +48,7 @@ def start_sales_feed(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    feed = reader.parquet(source)
+    feed = without_nan(reader.parquet(source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_versioned(batch.sparkSession, table, batch, os.path.join(staging, f"batch-{batch_id}"))

@@ -3,7 +3,8 @@
 Per-run aggregates are hash aggregates with map-side partial aggregation, so a
 run holding most of the rows is still spread over every task.  Where a per-run
 scalar (a deviation, a range) is needed on every row, it is computed as a
-small aggregate and joined back, never with a window over a whole run.
+small aggregate, stored, and joined back.  The stored table's known size makes
+that a broadcast join, so the rows are never gathered by run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import EPSILON, non_negative
 from shelfcast.operators.quantiles import exact_percentiles
+from shelfcast.sources.sinks import scratch_table
 
 FORECAST_KEY = ["run_date", "store", "item", "date"]
 QUANTILE_LEVELS = ((0.05, "p5"), (0.6, "p60"), (0.98, "p98"))
@@ -164,7 +166,7 @@ def approx_quantiles(evaluated: DataFrame, keys: Sequence[str], col: str, probs:
 
 def residual_histogram(evaluated: DataFrame, bins: int = 30, col: str = "residual") -> DataFrame:
     """Equal-width bins of the residual range per run, empty bins included."""
-    ranges = evaluated.groupBy("run_date").agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    ranges = scratch_table(evaluated.groupBy("run_date").agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     e = F.col(col)
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
@@ -210,6 +212,7 @@ def residual_density(evaluated: DataFrame, points: int = 200, col: str = "residu
     ).select("run_date", "n", "h", "point",
              F.when(F.col("point") == points - 1, F.col("hi"))
              .otherwise(F.col("lo") + F.col("point") * F.col("step")).alias("x"))
+    grid = scratch_table(grid)
     u = (F.col("x") - F.col(col)) / F.col("h")
     kernel = F.exp(-u * u / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     return (
@@ -223,7 +226,7 @@ def residual_density(evaluated: DataFrame, points: int = 200, col: str = "residu
 
 def normal_interval(evaluated: DataFrame, z: float = 1.96) -> DataFrame:
     """A symmetric interval p60 +- z * s around each forecast, s the run's residual deviation."""
-    s = evaluated.groupBy("run_date").agg(F.stddev_pop(F.col("sales") - F.col("p60")).alias("_s"))
+    s = scratch_table(evaluated.groupBy("run_date").agg(F.stddev_pop(F.col("sales") - F.col("p60")).alias("_s")))
     lower = F.greatest(F.lit(0.0), F.col("p60") - F.lit(z) * F.col("_s"))
     upper = F.col("p60") + F.lit(z) * F.col("_s")
     out = evaluated.join(s, "run_date").select(

@@ -129,9 +129,24 @@ def feature_table(clean: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_days(clean: DataFrame) -> DataFrame:
+def refresh_features(stored: DataFrame, clean: DataFrame, changed: DataFrame) -> DataFrame:
+    """A stored feature table brought up to date with ``clean``, which holds new values in the ``changed`` series.
+
+    Lags depend on their own series only, so just the changed series are
+    computed again.  Item and store means can change on any row and are attached
+    anew from one aggregate each.
+    """
+    kept = stored.drop("item_avg_sales", "store_avg_sales").join(changed, SERIES, "left_anti")
+    again = row_lags(with_calendar(clean.join(changed, SERIES, "left_semi"))).dropna()
+    return attach_profiles(kept.unionByName(again), clean).select(*stored.columns)
+
+
+def fill_missing_days(clean: DataFrame, live_until=None, live_days: int = 30) -> DataFrame:
     """Dense daily panel per series from its first to its last day, unreported days as zero.
 
+    With ``live_until``, series with a row in the ``live_days`` days ending
+    there go on to that day.
+
     Each clean row emits itself and the unreported days up to the next row of
     its series (found with ``lead`` over the series window), so the panel is
     built in one window pass with no join to a calendar, and a series never
@@ -139,7 +154,9 @@ def fill_missing_days(clean: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(*SERIES).orderBy("date")
     nxt = F.lead("date").over(w)
-    last_day = F.coalesce(F.date_sub(nxt, 1), F.col("date"))
+    until = F.lit(live_until).cast("date")
+    live = F.when(F.col("date") > F.date_sub(until, live_days), until)
+    last_day = F.coalesce(F.date_sub(nxt, 1), live, F.col("date"))
     spans = clean.select("store", "item", "date", "sales", last_day.alias("_to"))
     days = spans.select(
         "store", "item", "sales", F.col("date").alias("_from"), F.explode(F.sequence("date", "_to")).alias("date")

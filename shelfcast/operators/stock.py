@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import stable_ceil, stable_trunc
 from shelfcast.operators.evaluation import clipped_forecasts
+from shelfcast.sources.sinks import scratch_table
 
 REPLENISH = "REPLENISHMENT REQUIRED"
 OK = "OK"
@@ -55,6 +56,39 @@ def stockout_days(evaluated: DataFrame) -> DataFrame:
     )
 
 
+def service_level_buffer(evaluated: DataFrame, target: float = 99) -> DataFrame:
+    """Per series: the smallest buffer on top of the median forecast that reaches a service level.
+
+    With the k largest shortfalls of a series summing to D_k, a buffer b loses
+    max over k of (D_k - k * b) units.  So the smallest b that loses at most
+    the allowed L units is the largest (D_k - L) / k, or 0.  One window ranks
+    the days of one series, at most one row per run and day.  Level and buffer
+    are NULL for a series without positive total sales.
+    """
+    series = Window.partitionBy("store", "item")
+    worst_first = series.orderBy(F.col("_short").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = evaluated.select("store", "item", "sales", F.greatest(F.lit(0.0), F.col("sales") - F.col("p60")).alias("_short"))
+    ranked = rows.select(
+        "*",
+        F.sum("sales").over(series).alias("_sales"),
+        F.sum("_short").over(worst_first).alias("_sum"),
+        F.count(F.lit(1)).over(worst_first).alias("_k"),
+    )
+    allowed = F.col("_sales") * F.lit(1 - target / 100)
+    agg = ranked.groupBy("store", "item").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.first("_sales").alias("_sales"),
+        F.sum("_short").alias("_lost"),
+        F.max((F.col("_sum") - allowed) / F.col("_k")).alias("_buffer"),
+    )
+    sold = F.col("_sales") > 0
+    return agg.select(
+        "store", "item", "rows",
+        F.when(sold, F.lit(100.0) * (F.col("_sales") - F.col("_lost")) / F.col("_sales")).alias("service_level_pct"),
+        F.when(sold, F.greatest(F.lit(0.0), F.col("_buffer"))).alias("buffer"),
+    )
+
+
 def dynamic_kpis(evaluated: DataFrame) -> DataFrame:
     """KPIs of the dynamic policy: stock the 98 percent forecast."""
     return policy_kpis(with_target(evaluated), F.col("p98"), "dynamic")
@@ -76,7 +110,7 @@ def mean_safety_buffer(evaluated: DataFrame) -> DataFrame:
 def equal_budget_kpis(evaluated: DataFrame) -> DataFrame:
     """KPIs of an even buffer with the same total stock as the dynamic policy."""
     rows = with_target(evaluated)
-    buffers = mean_safety_buffer(rows).select("run_date", "buffer")
+    buffers = scratch_table(mean_safety_buffer(rows).select("run_date", "buffer"))
     return policy_kpis(rows.join(buffers, "run_date"), F.col("p60") + F.col("buffer"), "equal_budget")
 
 

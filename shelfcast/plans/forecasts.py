@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluation, stock
+from shelfcast.operators import evaluation, replay, stock
 from shelfcast.plans.sales import clean_sales_of
 from shelfcast.session import table_path
-from shelfcast.sources.sinks import overwrite_csv
+from shelfcast.sources.sinks import overwrite_csv, scratch_table
 from shelfcast.sources.tables import read_demand_forecasts, read_products, read_stores
 
 RESIDUAL_LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -19,6 +19,11 @@ def evaluated_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.actual_vs_forecast(read_demand_forecasts(spark, base_dir), clean_sales_of(spark, base_dir))
 
 
+def evaluated_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evaluated forecasts, stored for jobs that read them several times."""
+    return scratch_table(evaluated_forecasts(spark, base_dir), "evaluated_forecasts")
+
+
 def actual_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored forecasts with their actual sales and the median forecast's residual."""
     return evaluated_forecasts(spark, base_dir)
@@ -52,22 +57,22 @@ def pinball_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, population deviation and interpolated quartiles of residuals per run."""
-    return evaluation.residual_stats(evaluated_forecasts(spark, base_dir))
+    return evaluation.residual_stats(evaluated_once(spark, base_dir))
 
 
 def residual_histogram(spark: SparkSession, base_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width residual bins per run."""
-    return evaluation.residual_histogram(evaluated_forecasts(spark, base_dir), bins)
+    return evaluation.residual_histogram(evaluated_once(spark, base_dir), bins)
 
 
 def residual_density(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of residuals per run on a fixed grid."""
-    return evaluation.residual_density(evaluated_forecasts(spark, base_dir), points)
+    return evaluation.residual_density(evaluated_once(spark, base_dir), points)
 
 
 def normal_interval(spark: SparkSession, base_dir: str, z: float = 1.96) -> DataFrame:
     """A symmetric normal interval around each median forecast."""
-    return evaluation.normal_interval(evaluated_forecasts(spark, base_dir), z)
+    return evaluation.normal_interval(evaluated_once(spark, base_dir), z)
 
 
 def stock_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,12 +92,22 @@ def mean_safety_buffer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def equal_budget_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock KPIs of an even buffer with the dynamic policy's total stock."""
-    return stock.equal_budget_kpis(evaluated_forecasts(spark, base_dir))
+    return stock.equal_budget_kpis(evaluated_once(spark, base_dir))
 
 
 def compare_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dynamic, fixed-buffer and equal-budget KPIs per run."""
-    return stock.compare_policies(evaluated_forecasts(spark, base_dir))
+    return stock.compare_policies(evaluated_once(spark, base_dir))
+
+
+def service_level_buffer(spark: SparkSession, base_dir: str, target: float = 99) -> DataFrame:
+    """Per series, the smallest fixed buffer that would have reached the target service level."""
+    return stock.service_level_buffer(evaluated_forecasts(spark, base_dir), target)
+
+
+def simulate_reorder_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day by day, what the reorder rule would have ordered, held and lost with stock carried over."""
+    return replay.replay_reorders(read_demand_forecasts(spark, base_dir), clean_sales_of(spark, base_dir))
 
 
 def replenishment_plan(spark: SparkSession, base_dir: str) -> DataFrame:

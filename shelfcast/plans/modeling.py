@@ -23,8 +23,8 @@ from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.operators.recursive import LOOKBACK
 from shelfcast.plans import sales
 from shelfcast.session import dataset_key, model_path, path_exists, table_path
-from shelfcast.sources.sinks import overwrite_parquet
-from shelfcast.sources.tables import read_stock_requests
+from shelfcast.sources.sinks import overwrite_parquet, scratch_table
+from shelfcast.sources.tables import STOCK_REQUESTS_SCHEMA, read_stock_requests
 
 SQUARED = BoostingSettings(loss="squared")
 ABSOLUTE = BoostingSettings(loss="absolute", rate=0.3)
@@ -92,6 +92,15 @@ def encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.frequency_codes(train, CATEGORICAL_INPUTS)
 
 
+def encode_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table with its categorical inputs as codes learned before the holdout; the codes are stored."""
+    ft, cutoff, train, test = holdout_inputs(spark, base_dir)
+    codes = overwrite_parquet(profiling.frequency_codes(train, CATEGORICAL_INPUTS), table_path(spark, "category_codes", base_dir))
+    return profiling.encode(ft, codes, CATEGORICAL_INPUTS).select(
+        "date", "store", "item", "sales", *[f"code_{c}" for c in CATEGORICAL_INPUTS], *features.FEATURE_COLUMNS
+    )
+
+
 def _early_stopped(spark: SparkSession, base_dir: str):
     ft, cutoff, train, test = holdout_inputs(spark, base_dir)
     flagged = with_roles(train, cutoff).persist()
@@ -217,6 +226,38 @@ def detrended_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def plan_next_month(spark: SparkSession, base_dir: str, days: int = 31) -> DataFrame:
+    """Train on the full history, forecast the next ``days`` days of every live series, and order for them.
+
+    Live series sold in the last 30 days of the history.  Their unreported days
+    count as zero sales up to its end.  The model and the daily forecasts, in the
+    layout of the stored demand forecasts, are kept next to the purchase order.
+    """
+    clean = sales.clean_sales_once(spark, base_dir)
+    last = clean.agg(F.max("date").alias("d")).first()["d"]
+    start = last + dt.timedelta(days=1)
+    panel = overwrite_parquet(features.fill_missing_days(clean, last).drop("filled"), table_path(spark, "planning_sales", base_dir))
+    lagged = features.row_lags(with_calendar(panel, with_day=False)).dropna(subset=features.FEATURE_COLUMNS)
+    model = train_quantile_model(lagged, start)
+    model.save(model_path(spark, f"planning_model-{dataset_key(base_dir)}"))
+    # A live series has a row on the last day, the others don't.
+    ahead = F.explode(F.sequence(F.lit(start), F.lit(last + dt.timedelta(days=days))))
+    horizon = panel.where(F.col("date") == F.lit(last)).select(
+        *KEYS, F.lit(start).alias("cutoff"), ahead.alias("date"), F.lit(None).cast("double").alias("sales")
+    )
+    recent = panel.where(F.col("date") >= F.lit(start - dt.timedelta(days=LOOKBACK))).withColumn("cutoff", F.lit(start))
+    fc = recursive_model_forecast(model, recent, horizon).select(
+        F.col("cutoff").alias("run_date"), *KEYS, "date",
+        F.col("lower_ci").alias("p5"), F.col("predicted_sales").alias("p60"), F.col("upper_ci").alias("p98"),
+    )
+    fc = overwrite_parquet(fc, table_path(spark, "planned_demand", base_dir))
+    order = stock.purchase_order(fc).select(
+        *KEYS, F.col("run_date").alias("first_day"), F.date_add("run_date", days - 1).alias("last_day"),
+        "predicted_sales_int", "order_volume", "safety_buffer",
+    )
+    return overwrite_parquet(order, table_path(spark, "planned_order", base_dir))
+
+
 # ---------------------------------------------------------------- backtests
 
 def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,6 +306,26 @@ def walk_forward_backtest(spark: SparkSession, base_dir: str, parallel_folds: in
 
 # ---------------------------------------------------------------- stock requests
 
+def answer_messages(spark: SparkSession, messages: str, history: DataFrame, model: QuantileModel, out: str) -> DataFrame:
+    """Answer JSON stock requests: one nested JSON object per request, with a forecast and decision or an error.
+
+    ``messages`` is a folder of JSON lines with the fields of a stock request;
+    the answers replace those in the folder ``out``.
+    """
+    raw = scratch_table(spark.read.schema(STOCK_REQUESTS_SCHEMA).json(messages), "request_messages")
+    answers = req.answer_requests(model, req.request_features(req.parse_requests(raw), history))
+    given = answers.select(
+        "request_id",
+        F.struct("p5_low", "p60_median", "p98_high").alias("forecast"),
+        F.struct("status", "suggested_order_quantity", "reason").alias("business_decision"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    refused = req.reject_requests(raw, history).select("request_id", F.col("reason").alias("error"))
+    both = given.unionByName(refused, allowMissingColumns=True)
+    both.write.mode("overwrite").json(out)
+    return spark.read.schema(both.schema).json(out)
+
+
 def score_stock_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer stock requests with the saved holdout quantile model and the reorder rule.
 

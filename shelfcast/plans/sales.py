@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
 from shelfcast.operators import cleaning, features, profiling, splits
-from shelfcast.session import ensure_checkpoint_dir, table_path
-from shelfcast.sources.sinks import overwrite_parquet
-from shelfcast.sources.tables import read_daily_sales
+from shelfcast.session import table_path
+from shelfcast.sources.sinks import overwrite_parquet, scratch_table
+from shelfcast.sources.tables import parse_sales_lines, read_daily_sales
 
 UPSERT_LOAD_TIME = dt.datetime(2023, 12, 1)
 LATEST_AS_OF = dt.date(2024, 1, 1)
@@ -28,14 +28,13 @@ def clean_sales_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean sales table, written once to the reliable checkpoint folder.
+    """The clean sales table, written once to the shared folder for the time of the application.
 
     For jobs that read clean sales in several branches (lag windows and
     profiles, fold tagging and fold bounds): each branch would otherwise scan
     the raw feed and shuffle the cleaning aggregate again.
     """
-    ensure_checkpoint_dir(spark)
-    return clean_sales_of(spark, base_dir).checkpoint()
+    return scratch_table(clean_sales_of(spark, base_dir), "clean_sales")
 
 
 def clean_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,6 +48,16 @@ def clean_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return overwrite_parquet(cleaning.clean_sales(feed), table_path(spark, "clean_daily_sales", base_dir))
 
 
+def import_sales_csv(spark: SparkSession, delivery: str, table: str, quarantine: str) -> DataFrame:
+    """Load CSV files of sales records from the folder ``delivery`` into the clean table at ``table``.
+
+    Lines that can't be read go to ``quarantine`` as they were delivered.
+    """
+    lines = scratch_table(parse_sales_lines(spark.read.text(delivery)), "sales_lines")
+    lines.where(~F.col("readable")).select("value").write.mode("overwrite").text(quarantine)
+    return overwrite_parquet(cleaning.clean_sales(lines.where("readable")), table)
+
+
 def quarantine_sales_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw record the cleaning step does not use, with the reason; stored as its own table."""
     feed = read_daily_sales(spark, base_dir)
@@ -77,6 +86,20 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return overwrite_parquet(table, table_path(spark, "feature_table", base_dir))
 
 
+def refresh_feature_table(spark: SparkSession, base_dir: str, load_time: dt.datetime = UPSERT_LOAD_TIME) -> DataFrame:
+    """Update the stored feature table of earlier loads with the records loaded at or after ``load_time``."""
+    feed = read_daily_sales(spark, base_dir)
+    t = F.lit(load_time).cast("timestamp_ntz")
+    path = table_path(spark, "refreshed_feature_table", base_dir)
+    earlier = scratch_table(cleaning.clean_sales(feed.where(F.col("loaded_at") < t), keep_loaded_at=True))
+    stored = overwrite_parquet(features.feature_table(earlier.drop("loaded_at")), path)
+    late = feed.where((F.col("loaded_at") >= t) & F.col("sales").isNotNull())
+    clean = scratch_table(cleaning.merge_clean_sales(earlier, late).drop("loaded_at"))
+    changed = scratch_table(late.select(*features.SERIES).distinct())
+    # The new version reads the stored one, so it is complete before it takes its place.
+    return overwrite_parquet(scratch_table(features.refresh_features(stored, clean, changed)), path)
+
+
 def feature_table_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table computed from the feed (not stored)."""
     return features.feature_table(clean_sales_once(spark, base_dir))
@@ -124,12 +147,12 @@ def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ratio_split(spark: SparkSession, base_dir: str, share: float = 0.7) -> DataFrame:
     """Clean sales labelled so that the earliest ``share`` of rows train."""
-    return splits.ratio_split(clean_sales_of(spark, base_dir), share)
+    return splits.ratio_split(clean_sales_once(spark, base_dir), share)
 
 
 def validation_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train rows of the holdout split, the month before the cutoff marked as validation."""
-    clean = clean_sales_of(spark, base_dir)
+    clean = clean_sales_once(spark, base_dir)
     cutoff = splits.holdout_cutoff(clean)
     train = clean.where(F.col("date") < F.lit(cutoff))
     return splits.validation_slice(train, cutoff)
@@ -142,7 +165,7 @@ def monthly_fold_cutoffs(spark: SparkSession, base_dir: str, warmup_months: int
 
 def fold_feature_table(spark: SparkSession, base_dir: str, cutoff: dt.date | None = None) -> DataFrame:
     """Features rebuilt inside one time fold; nothing on or after the cutoff reaches training."""
-    clean = clean_sales_of(spark, base_dir)
+    clean = clean_sales_once(spark, base_dir)
     c = cutoff or splits.holdout_cutoff(clean)
     return features.fold_features(clean, c)
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import table_path
+
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier version, and read it back.
@@ -19,6 +23,21 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def scratch_table(df: DataFrame, name: str = "scratch") -> DataFrame:
+    """Write an intermediate result once to a new folder in the shared folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors.  Unlike
+    one it tells the planner its true size, so a join with a few stored rows
+    becomes a broadcast join, and its folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = table_path(spark, f"{name}-{uuid.uuid4().hex}")
+    out = overwrite_parquet(df, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return out
+
+
 def overwrite_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a CSV folder with a header, replacing any earlier export, and read it back."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -98,6 +98,23 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return without_nan(spark.read.schema(DAILY_SALES_SCHEMA).option("header", True).csv(path))
 
 
+def parse_sales_lines(lines: DataFrame) -> DataFrame:
+    """CSV lines of the sales feed (column ``value``) with their typed columns and whether they are ``readable``.
+
+    A line is unreadable if it has too few or too many fields, a value not of
+    its column's type, or an empty field other than sales.  Header lines are left out.
+    """
+    names = DAILY_SALES_SCHEMA.fieldNames()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DAILY_SALES_SCHEMA) + ", _damaged string"
+    record = F.from_csv("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"})
+    parsed = lines.where(F.col("value") != ",".join(names)).select("value", record.alias("r")).select("value", "r.*")
+    filled = [F.col(c).isNotNull() for c in names if c != "sales"]
+    readable = F.col("_damaged").isNull()
+    for f in filled:
+        readable = readable & f
+    return without_nan(parsed.withColumn("readable", readable).drop("_damaged"))
+
+
 def _path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

@@ -28,10 +28,18 @@ REJECT_SCHEMA = "request_id bigint, date_text string, store bigint, item bigint,
 
 
 def freeze_history(spark: SparkSession, history: DataFrame, folder: str):
-    """Store the history's series states, store-day states and store first days; return them."""
-    s_states, st_states = req.history_states(history)
-    s_states = overwrite_parquet(s_states, os.path.join(folder, "series_states"))
-    st_states = overwrite_parquet(st_states, os.path.join(folder, "store_states"))
+    """Store the history's series states, store-day states and store first days; return them.
+
+    The states are stored in buckets of stores, so a batch reads only those of its requests.
+    """
+    history = overwrite_parquet(history.select("store", "item", "date", "sales"), os.path.join(folder, "sales"))
+
+    def in_buckets(states: DataFrame, name: str) -> DataFrame:
+        rows = states.select("*", req.state_bucket()).hint("rebalance", F.col("bucket"))
+        return overwrite_parquet(rows, os.path.join(folder, name), ["bucket"])
+
+    s_states = in_buckets(req.series_states(history), "series_states")
+    st_states = in_buckets(req.store_day_states(history), "store_states")
     first = overwrite_parquet(req.store_first_days(history), os.path.join(folder, "store_first_days"))
     return (s_states, st_states), first
 

@@ -119,6 +119,23 @@ def lateness_report(feed: DataFrame) -> DataFrame:
     )
 
 
+CHANGES_SCHEMA = "date date, store bigint, item bigint, sales double, loaded_at timestamp_ntz"
+
+
+def write_changes(records: DataFrame, table: str, part: str) -> None:
+    """Add feed records to a clean table kept as parts, replacing an earlier write of the same part.
+
+    No other part is read or written, so the cost follows the new records, and a
+    write that breaks off is mended by repeating it.
+    """
+    clean_sales(records, keep_loaded_at=True).write.mode("overwrite").parquet(f"{table}/part={part}")
+
+
+def read_changes(spark, table: str) -> DataFrame:
+    """The clean table held by the parts of ``table``: the latest value of each series-day over all of them."""
+    return clean_sales(spark.read.schema(CHANGES_SCHEMA).parquet(table), keep_loaded_at=True)
+
+
 VERSIONED_PARTITION = "month"
 VERSIONED_SCHEMA = "date date, store bigint, item bigint, sales double, loaded_at timestamp_ntz, month string"
 

@@ -6,8 +6,9 @@ import datetime as dt
 
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.splits import monthly_cutoffs, ratio_split
+from shelfcast.plans.sales import import_sales_csv
 from shelfcast.sources.tables import DAILY_SALES_SCHEMA, read_daily_sales, read_sales_csv
-from shelfcast.streaming.sales_feed import read_clean_table, start_sales_feed
+from shelfcast.streaming.sales_feed import compact_clean_table, read_clean_table, start_sales_feed
 
 DAY, LOADED = dt.date(2023, 5, 1), dt.datetime(2023, 5, 2, 6)
 # Made-up records: the later correction of item 1 is NaN and must not win.
@@ -31,8 +32,29 @@ def test_csv_and_stream_equal_the_parquet_feed(spark, tmp_path):
     assert expected == [(DAY, 1, 1, 4.0), (DAY, 1, 2, 6.5)]
     assert _key(clean_sales(read_sales_csv(spark, f"{tmp_path}/csv"))) == expected
     table = f"{tmp_path}/clean"
-    start_sales_feed(spark, f"{tmp_path}/in/daily_sales.parquet", table, f"{tmp_path}/progress", f"{tmp_path}/staging").awaitTermination()
+    start_sales_feed(spark, f"{tmp_path}/in/daily_sales.parquet", table, f"{tmp_path}/progress").awaitTermination()
     assert _key(read_clean_table(spark, table)) == expected
+    compact_clean_table(spark, table, f"{tmp_path}/compact")
+    assert _key(read_clean_table(spark, f"{tmp_path}/compact")) == expected
+
+
+def test_csv_lines_that_cannot_be_read_are_set_aside(spark, tmp_path):
+    # Made-up delivery with deliberately damaged lines; only sales may be empty.
+    lines = [
+        "date,store,item,sales,loaded_at",
+        "2023-05-01,1,1,0.1234567890123,2023-05-02 06:00:00.000123",
+        "2023-05-01,1,2,,2023-05-02 06:00:00",
+        "2023-05-01,1,x,1,2023-05-02 06:00:00",
+        "2023-05-01,1",
+        "2023-05-01,1,3,1,2023-05-02 06:00:00,more",
+        "2023-05-01,1,,1,2023-05-02 06:00:00",
+        "2023-02-30,1,4,1,2023-05-02 06:00:00",
+    ]
+    (tmp_path / "delivery").mkdir()
+    (tmp_path / "delivery" / "a.csv").write_text("\n".join(lines))
+    clean = import_sales_csv(spark, f"{tmp_path}/delivery", f"{tmp_path}/clean", f"{tmp_path}/unreadable")
+    assert _key(clean) == [(DAY, 1, 1, 0.1234567890123)]
+    assert sorted(r[0] for r in spark.read.text(f"{tmp_path}/unreadable").collect()) == sorted(lines[3:])
 
 
 def test_ratio_split_counts_exactly(spark):

@@ -15,9 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.errors import StreamingQueryException
+
+from shelfcast.operators import cleaning
 from shelfcast.plans import modeling, sales, streams
 from shelfcast.session import dataset_key, table_path
-from shelfcast.streaming import request_stream
+from shelfcast.streaming import request_stream, sales_feed
 from tests.compare import assert_same_rows
 
 OTHER_TABLES = ["stores", "products", "demand_forecasts"]
@@ -53,6 +56,29 @@ def test_streamed_clean_table_is_order_free_across_files(spark, odd_dir, split_d
     assert_same_rows(got, expected)
 
 
+def test_streamed_clean_table_survives_a_crash_in_mid_merge(spark, odd_dir, split_dir, tmp_path, monkeypatch):
+    expected = sales.clean_sales_of(spark, odd_dir).toPandas()
+
+    def start():
+        return sales_feed.start_sales_feed(
+            spark, split_dir, f"{tmp_path}/table", f"{tmp_path}/progress", 1, file_filter="daily_sales*.parquet"
+        )
+
+    def break_off(records, table, part):
+        # Half of the second batch's rows are stored when the job dies.
+        cleaning.write_changes(records if part != "batch-1" else records.where("item % 2 = 0"), table, part)
+        if part == "batch-1":
+            raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(sales_feed, "write_changes", break_off)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    start().awaitTermination()
+    got = sales_feed.read_clean_table(spark, f"{tmp_path}/table").drop("loaded_at")
+    assert_same_rows(got, expected)
+
+
 def test_streamed_clean_table_rerun_changes_nothing(spark, odd_dir):
     first = streams.stream_sales_feed(spark, odd_dir).toPandas()
     assert_same_rows(streams.stream_sales_feed(spark, odd_dir), first)

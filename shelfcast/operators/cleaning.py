@@ -37,11 +37,11 @@ def classify_deliveries(feed: DataFrame) -> DataFrame:
     """Every distinct delivery (copies folded) with its copy count and its role.
 
     Columns: date, store, item, loaded_at, sales, copies, latest (the winning
-    ``loaded_at`` of its key, NULL when every value is NULL).  The copies are
-    folded by a partial aggregate first, so the window that finds the latest
-    delivery of each key only sees distinct deliveries.
+    ``loaded_at`` of its key, NULL when every value is NULL).  The feed is
+    shuffled once, by key, which serves both the folding of copies and the
+    window that finds the latest delivery of each key.
     """
-    deliveries = feed.groupBy(*SALES_KEY, "loaded_at").agg(
+    deliveries = feed.repartition(*SALES_KEY).groupBy(*SALES_KEY, "loaded_at").agg(
         F.first("sales").alias("sales"), F.count(F.lit(1)).alias("copies")
     )
     key = Window.partitionBy(*SALES_KEY)

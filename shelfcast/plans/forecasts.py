@@ -36,8 +36,8 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, the fold metrics a walk-forward loop reports (MAE, RMSE, ordinary MAPE)."""
-    ev = evaluated_forecasts(spark, base_dir).withColumn("month", F.date_format("run_date", "yyyy-MM"))
-    return evaluation.fold_metrics(ev, ["month"])
+    metrics = evaluation.fold_metrics(evaluated_forecasts(spark, base_dir), ["run_date"])
+    return metrics.select(F.date_format("run_date", "yyyy-MM").alias("month"), "mae", "rmse", "mape_pct")
 
 
 def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ def holdout_formula_forecast(
 ) -> DataFrame:
     """Recursive forecast of every clean row on or after the holdout cutoff."""
     c = cutoff or splits.holdout_cutoff(clean)
-    rows = clean.select("store", "item", "date", "sales", F.lit(c).alias("cutoff"))
+    # The model looks back a fixed number of days; this filter reaches the scan.
+    near = clean.where(F.col("date") >= F.lit(c - dt.timedelta(days=recursive.LOOKBACK)))
+    rows = near.select("store", "item", "date", "sales", F.lit(c).alias("cutoff"))
     out = recursive.recursive_forecast(rows, model=model, quantiles=quantiles)
     return out.drop("cutoff")
 

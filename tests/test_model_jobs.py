@@ -152,6 +152,21 @@ def _tiny_feed(spark) -> str:
     return folder
 
 
+def test_next_months_plan_covers_live_series_only(spark, tmp_path):
+    feed = spark.read.parquet(f"{_tiny_feed(spark)}/daily_sales.parquet")
+    # Store 2 stops selling item 2 long before the end; item 1 of store 1 misses its last ten days.
+    feed.where(
+        "NOT (store = 2 AND item = 2 AND date >= '2023-02-01') AND NOT (store = 1 AND item = 1 AND date >= '2023-04-21')"
+    ).write.parquet(f"{tmp_path}/daily_sales.parquet")
+    got = modeling.plan_next_month(spark, str(tmp_path)).toPandas()
+    assert sorted(zip(got["store"], got["item"])) == [(1, 1), (1, 2), (2, 1)]
+    assert {(str(a), str(b)) for a, b in zip(got["first_day"], got["last_day"])} == {("2023-05-01", "2023-05-31")}
+    assert (got["predicted_sales_int"] >= 0).all()
+    assert (got["order_volume"] - got["predicted_sales_int"] == got["safety_buffer"]).all() and (got["safety_buffer"] >= 0).all()
+    recent = sales.clean_sales_of(spark, str(tmp_path)).where("date >= '2023-03-31'").agg(F.sum("sales")).first()[0]
+    assert recent / 2 <= got["predicted_sales_int"].sum() <= recent * 2
+
+
 def test_walk_forward_backtest_scores_every_fold_month(spark):
     base = _tiny_feed(spark)
     clean = sales.clean_sales_of(spark, base)

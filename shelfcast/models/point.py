@@ -8,7 +8,7 @@ mean, then the 30-day mean, then 0.  Feature tables keep their NULLs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -24,6 +24,9 @@ VECTOR = "features"
 class BoostingSettings:
     """Settings of a boosted-tree fit.
 
+    ``rounds`` is how many trees a fit without validation rows has, and the most
+    that one with them may have.  On absolute error a tree moves predictions by
+    at most ``rate`` units of sales, so small rates need many rounds.
     ``min_leaf_rows`` keeps a leaf from isolating a few bulk-sale spikes, which
     otherwise makes squared-error trees generalise badly on a dirty feed.
     """
@@ -106,7 +109,7 @@ def loss_per_round(model: GBTRegressionModel, df: DataFrame, loss: str = "square
 
 
 def best_round(validation_loss: Sequence[float], patience: int) -> int:
-    """The round (1-based) with the lowest validation loss, scanning until ``patience`` rounds bring no gain."""
+    """The round (1-based) with the lowest loss before the first ``patience`` rounds in a row that bring no gain."""
     best, best_loss = 1, float("inf")
     for r, value in enumerate(validation_loss, start=1):
         if value < best_loss:
@@ -120,23 +123,25 @@ def fit_point_early_stopped(
     fit_rows: DataFrame,
     validation_rows: DataFrame,
     settings: BoostingSettings = BoostingSettings(),
-    patience: int = 10,
+    patience: int = 50,
     inputs: Sequence[str] = MODEL_INPUTS,
 ) -> GBTRegressionModel:
     """Fit on ``fit_rows`` and keep only the rounds up to the best validation loss.
 
-    The round limit is fitted once; the validation loss of every prefix of
-    rounds is read with ``evaluateEachIteration``; the best round within the
-    patience window is kept by refitting that many rounds (boosting is
-    deterministic, so the refit is the same prefix of trees).  Validation rows
-    are never fitted on.
+    Fits grow until ``patience`` rounds after the best one brought no gain, or
+    until they have ``settings.rounds`` trees.  Boosting is deterministic, so a
+    shorter or longer fit has the same first trees, and doubling the length
+    costs at most about twice the last fit.  Validation rows are never fitted on.
     """
-    from dataclasses import replace
-
     fit_rows = fit_rows.persist()
-    full = fit_point(fit_rows, settings, inputs=inputs)
-    curve = loss_per_round(full, validation_rows, settings.loss, inputs)
-    rounds = best_round(curve, patience)
-    model = full if rounds == full.getNumTrees else fit_point(fit_rows, replace(settings, rounds=rounds), inputs=inputs)
+    rounds = min(patience + 1, settings.rounds)
+    while True:
+        model = fit_point(fit_rows, replace(settings, rounds=rounds), inputs=inputs)
+        best = best_round(loss_per_round(model, validation_rows, settings.loss, inputs), patience)
+        if best + patience <= rounds or rounds == settings.rounds:
+            break
+        rounds = min(2 * rounds, settings.rounds)
+    if best < rounds:
+        model = fit_point(fit_rows, replace(settings, rounds=best), inputs=inputs)
     fit_rows.unpersist()
     return model

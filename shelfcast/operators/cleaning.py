@@ -134,48 +134,3 @@ def write_changes(records: DataFrame, table: str, part: str) -> None:
 def read_changes(spark, table: str) -> DataFrame:
     """The clean table held by the parts of ``table``: the latest value of each series-day over all of them."""
     return clean_sales(spark.read.schema(CHANGES_SCHEMA).parquet(table), keep_loaded_at=True)
-
-
-VERSIONED_PARTITION = "month"
-VERSIONED_SCHEMA = "date date, store bigint, item bigint, sales double, loaded_at timestamp_ntz, month string"
-
-
-def write_versioned(clean_with_loaded_at: DataFrame, path: str) -> None:
-    """Store a clean table that keeps ``loaded_at``, partitioned by month of the sales day."""
-    (
-        clean_with_loaded_at.withColumn(VERSIONED_PARTITION, F.date_format("date", "yyyy-MM"))
-        .write.mode("overwrite")
-        .partitionBy(VERSIONED_PARTITION)
-        .parquet(path)
-    )
-
-
-def read_versioned(spark, path: str) -> DataFrame:
-    """Read a table written by :func:`write_versioned`."""
-    return spark.read.schema(VERSIONED_SCHEMA).parquet(path).select("date", "store", "item", "sales", "loaded_at")
-
-
-def upsert_versioned(spark, path: str, increment: DataFrame, staging: str) -> None:
-    """Merge raw feed rows into the stored clean table, rewriting only the months they touch.
-
-    The touched months (a short list bounded by the calendar) select the
-    stored partitions to read; the merged months are staged, then written
-    back with dynamic partition overwrite, so other months are never
-    rewritten and a repeated run yields the same table.
-    """
-    inc = increment.where(F.col("sales").isNotNull()).select("date", "store", "item", "sales", "loaded_at")
-    months = [r[0] for r in inc.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-    if not months:
-        return
-    existing = spark.read.schema(VERSIONED_SCHEMA).parquet(path).where(F.col(VERSIONED_PARTITION).isin(months))
-    merged = merge_clean_sales(existing.drop(VERSIONED_PARTITION), inc).withColumn(
-        VERSIONED_PARTITION, F.date_format("date", "yyyy-MM")
-    )
-    merged.write.mode("overwrite").partitionBy(VERSIONED_PARTITION).parquet(staging)
-    (
-        spark.read.schema(VERSIONED_SCHEMA).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSIONED_PARTITION)
-        .parquet(path)
-    )

@@ -1,8 +1,8 @@
 """Model jobs: fits, scoring, early stopping, quantile forecasts, backtests and request answers.
 
-Every fit is a distributed MLlib job over the stored feature table.  Model
-sizes (rounds, depth) are parameters; the defaults keep a fit to tens of
-seconds on one machine and scale out unchanged.
+Every fit is a distributed MLlib job over the stored feature table.  The month
+before the cutoff decides when absolute-error, early-stopped and backtest fits
+end; the rounds in their settings are only a limit.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +27,12 @@ from shelfcast.session import dataset_key, model_path, path_exists, table_path
 from shelfcast.sources.sinks import overwrite_parquet, scratch_table
 from shelfcast.sources.tables import STOCK_REQUESTS_SCHEMA, read_stock_requests
 
+#: A fixed number of rounds: bulk sales make the squared error of a single month too noisy to end a fit by.
 SQUARED = BoostingSettings(loss="squared")
-ABSOLUTE = BoostingSettings(loss="absolute", rate=0.3)
-EARLY_STOP = BoostingSettings(loss="squared", rounds=60, rate=0.1)
-PATIENCE = 10
-BACKTEST = BoostingSettings(loss="squared", rounds=15, depth=4, rate=0.2, validation_tol=0.0001)
+ABSOLUTE = BoostingSettings(loss="absolute", rounds=500, rate=1.0, validation_tol=0.0003)
+EARLY_STOP = BoostingSettings(loss="squared", rounds=1000, rate=0.1)
+PATIENCE = 50
+BACKTEST = BoostingSettings(loss="squared", rounds=500, depth=4, rate=0.2, validation_tol=0.0001)
 KEYS = ["store", "item"]
 
 
@@ -38,7 +40,7 @@ KEYS = ["store", "item"]
 
 def holdout_inputs(spark: SparkSession, base_dir: str):
     """The stored feature table, its holdout cutoff, and its train and test rows."""
-    ft = sales.build_feature_table(spark, base_dir)
+    ft = sales.stored_feature_table(spark, base_dir)
     cutoff = splits.holdout_cutoff(sales.clean_sales_of(spark, base_dir))
     c = F.lit(cutoff)
     return ft, cutoff, ft.where(F.col("date") < c), ft.where(F.col("date") >= c)
@@ -57,21 +59,21 @@ def _load_or(spark: SparkSession, path: str, build):
 
 # ---------------------------------------------------------------- point models
 
-def _point_predictions(spark: SparkSession, base_dir: str, settings: BoostingSettings) -> DataFrame:
-    ft, cutoff, train, test = holdout_inputs(spark, base_dir)
-    model = fit_point(train, settings)
-    scored = predict_point(model, test)
-    return scored.select("date", "store", "item", "sales", "prediction")
+def _fit_absolute(train: DataFrame, cutoff: dt.date) -> GBTRegressionModel:
+    """An absolute-error model of rows before the cutoff, ended by the loss of the month before it."""
+    return fit_point(with_roles(train, cutoff), ABSOLUTE, validation_col="is_validation")
 
 
 def fit_point_model_squared(spark: SparkSession, base_dir: str) -> DataFrame:
     """One global boosted-tree model on squared error, scored one step ahead on the holdout."""
-    return _point_predictions(spark, base_dir, SQUARED)
+    ft, cutoff, train, test = holdout_inputs(spark, base_dir)
+    return predict_point(fit_point(train, SQUARED), test).select("date", "store", "item", "sales", "prediction")
 
 
 def fit_point_model_absolute(spark: SparkSession, base_dir: str) -> DataFrame:
     """One global boosted-tree model on absolute error, scored one step ahead on the holdout."""
-    return _point_predictions(spark, base_dir, ABSOLUTE)
+    ft, cutoff, train, test = holdout_inputs(spark, base_dir)
+    return predict_point(_fit_absolute(train, cutoff), test).select("date", "store", "item", "sales", "prediction")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,9 +137,9 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quantile models
 
 def train_quantile_model(train: DataFrame, cutoff: dt.date, settings: BoostingSettings = ABSOLUTE) -> QuantileModel:
-    """Fit on train rows outside the validation slice; calibrate on the slice."""
+    """Fit on train rows outside the validation slice; the slice ends the fit and calibrates it."""
     flagged = with_roles(train, cutoff).persist()
-    model = fit_quantiles(flagged.where(~F.col("is_validation")), flagged.where(F.col("is_validation")), settings)
+    model = fit_quantiles(flagged, "is_validation", settings)
     flagged.unpersist()
     return model
 
@@ -161,7 +163,7 @@ def fit_quantile_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the whole feature table with the saved quantile model (fitted first if none is saved)."""
     model = _load_or(spark, model_path(spark, f"quantile_model-{dataset_key(base_dir)}"), lambda: quantile_model(spark, base_dir))
-    ft = sales.build_feature_table(spark, base_dir)
+    ft = sales.stored_feature_table(spark, base_dir)
     return model.transform(ft).select("date", "store", "item", "p5", "p60", "p98")
 
 
@@ -262,13 +264,13 @@ def plan_next_month(spark: SparkSession, base_dir: str, days: int = 31) -> DataF
 
 def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each year after the first, an absolute-error model on earlier years scored on that year."""
-    ft = sales.build_feature_table(spark, base_dir)
+    ft = sales.stored_feature_table(spark, base_dir)
     years = sorted(r[0] for r in ft.select("year").distinct().collect())
     out = []
     for y in years[1:]:
         train = ft.where(F.col("year") < y)
         test = ft.where(F.col("year") == y)
-        model = fit_point(train, ABSOLUTE)
+        model = _fit_absolute(train, dt.date(y, 1, 1))
         m = predict_point(model, test).agg(
             F.count(F.lit(1)).alias("test_rows"), evaluation.mae("sales", "prediction").alias("mae")
         ).first()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
 from shelfcast.operators import cleaning, features, profiling, splits
-from shelfcast.session import table_path
+from shelfcast.session import input_version, path_exists, table_path
 from shelfcast.sources.sinks import overwrite_parquet, scratch_table
 from shelfcast.sources.tables import parse_sales_lines, read_daily_sales
 
@@ -67,23 +67,33 @@ def quarantine_sales_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_late_sales(spark: SparkSession, base_dir: str, load_time: dt.datetime = UPSERT_LOAD_TIME) -> DataFrame:
     """Merge the records loaded at or after ``load_time`` into the stored clean table of earlier loads.
 
-    The stored table keeps ``loaded_at`` with each row and is partitioned by
-    month, so the merge rewrites in place only the months the increment
-    touches; rerunning the same increment changes nothing.
+    The stored table keeps ``loaded_at`` with each row and is kept as parts that
+    are merged by key when it is read.  So the merge writes only the new records,
+    can't damage earlier ones if it breaks off, and changes nothing when it is repeated.
     """
     feed = read_daily_sales(spark, base_dir)
     t = F.lit(load_time).cast("timestamp_ntz")
-    path = table_path(spark, "clean_sales_versioned", base_dir)
-    initial = cleaning.clean_sales(feed.where(F.col("loaded_at") < t), keep_loaded_at=True)
-    cleaning.write_versioned(initial, path)
-    cleaning.upsert_versioned(spark, path, feed.where(F.col("loaded_at") >= t), table_path(spark, "clean_sales_staging", base_dir))
-    return cleaning.read_versioned(spark, path).select("date", "store", "item", "sales")
+    path = table_path(spark, "merged_sales", base_dir)
+    cleaning.write_changes(feed.where(F.col("loaded_at") < t), path, "base")
+    cleaning.write_changes(feed.where(F.col("loaded_at") >= t), path, "late")
+    return cleaning.read_changes(spark, path).drop("loaded_at")
 
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training feature table, stored in place of any earlier version."""
+    """The training feature table, stored for this state of the feed."""
     table = features.feature_table(clean_sales_once(spark, base_dir))
-    return overwrite_parquet(table, table_path(spark, "feature_table", base_dir))
+    return overwrite_parquet(table, _feature_path(spark, base_dir))
+
+
+def stored_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feature table; it is built first if there is none or the feed has changed since."""
+    path = _feature_path(spark, base_dir)
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else build_feature_table(spark, base_dir)
+
+
+def _feature_path(spark: SparkSession, base_dir: str) -> str:
+    version = input_version(spark, f"{base_dir}/daily_sales.parquet")
+    return table_path(spark, f"feature_table-{version}", base_dir)
 
 
 def refresh_feature_table(spark: SparkSession, base_dir: str, load_time: dt.datetime = UPSERT_LOAD_TIME) -> DataFrame:

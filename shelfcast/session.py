@@ -56,6 +56,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file.getFileSystem(spark._jsc.hadoopConfiguration()).exists(file)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A short key of a file or folder that changes when its size or modification time does."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{store.getContentSummary(file).getLength():x}-{store.getFileStatus(file).getModificationTime():x}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)

@@ -31,3 +31,14 @@ def test_codes_follow_frequency_then_text_and_unseen_values_share_one(spark):
     got = {(r["item"], r["store"]): (r["code_item"], r["code_store"]) for r in encode(rows, codes, ["item", "store"]).collect()}
     unseen = len(ranked)
     assert got == {(7, 1): (0, 0), (5, 1): (unseen, 0), (6, 2): (unseen, 1), (None, 1): (unseen, 0)}
+
+
+def test_stored_features_are_reused_until_the_feed_changes(spark, odd_dir, tmp_path):
+    feed = spark.read.parquet(f"{odd_dir}/daily_sales.parquet")
+    feed.write.parquet(f"{tmp_path}/daily_sales.parquet")
+    first = sales.stored_feature_table(spark, str(tmp_path))
+    rows = first.count()
+    assert sales.stored_feature_table(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    feed.where("store <> 1").write.mode("overwrite").parquet(f"{tmp_path}/daily_sales.parquet")
+    assert sales.stored_feature_table(spark, str(tmp_path)).where("store = 1").isEmpty()
+    assert first.count() == rows

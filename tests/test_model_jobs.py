@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.point import BoostingSettings, best_round, fit_point_early_stopped
 from shelfcast.operators import splits
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.plans import modeling, sales
@@ -65,6 +66,14 @@ def test_early_stopped_model_stays_within_the_round_limit(spark, small_dir):
     assert row["validation_rmse"] is not None and row["holdout_rmse"] is not None
 
 
+def test_early_stopping_grows_a_fit_while_validation_gains(spark):
+    rows = spark.range(2000).selectExpr("double(id % 100) AS sales_rolling_mean_7", "0D AS sales_rolling_mean_30", "double(id % 100) AS sales", "id % 7 = 0 AS held")
+    settings = BoostingSettings(rounds=40, rate=0.1, depth=3, min_leaf_rows=1)
+    model = fit_point_early_stopped(rows.where("NOT held"), rows.where("held"), settings, patience=2, inputs=["sales_rolling_mean_7"])
+    assert model.getNumTrees == 40
+    assert best_round([5.0, 4.0, 4.5, 4.2, 3.0], patience=2) == 2
+
+
 def test_saved_model_scores_like_the_fitted_one(spark, small_dir, holdout):
     _, _, test = holdout
     pdf = modeling.model_save_reload(spark, small_dir).toPandas()
@@ -94,7 +103,7 @@ def test_batch_predict_scores_every_feature_row_once(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", ["holdout_quantile_forecast", "detrended_forecast"])
-def test_quantile_forecasts_are_ordered_and_beat_zero(spark, small_dir, job):
+def test_quantile_forecasts_are_ordered_and_beat_each_series_mean(spark, small_dir, job):
     clean = sales.clean_sales_of(spark, small_dir)
     cutoff = splits.holdout_cutoff(clean)
     fc = getattr(modeling, job)(spark, small_dir).toPandas()
@@ -102,8 +111,9 @@ def test_quantile_forecasts_are_ordered_and_beat_zero(spark, small_dir, job):
     assert len(fc) == held_out
     assert (fc["lower_ci"] >= 0).all()
     assert ((fc["lower_ci"] <= fc["predicted_sales"]) & (fc["predicted_sales"] <= fc["upper_ci"])).all()
-    fc["zero"] = 0.0
-    assert _mae(fc, "predicted_sales") < _mae(fc, "zero")
+    means = clean.where(F.col("date") < F.lit(cutoff)).groupBy("store", "item").agg(F.avg("sales").alias("mean")).toPandas()
+    fc = fc.merge(means, on=["store", "item"])
+    assert _mae(fc, "predicted_sales") < _mae(fc, "mean")
 
 
 def test_yearly_backtest_covers_every_later_year(spark, small_dir):

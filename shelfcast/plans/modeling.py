@@ -32,7 +32,7 @@ SQUARED = BoostingSettings(loss="squared")
 ABSOLUTE = BoostingSettings(loss="absolute", rounds=500, rate=1.0, validation_tol=0.0003)
 EARLY_STOP = BoostingSettings(loss="squared", rounds=1000, rate=0.1)
 PATIENCE = 50
-BACKTEST = BoostingSettings(loss="squared", rounds=500, depth=4, rate=0.2, validation_tol=0.0001)
+BACKTEST = BoostingSettings(loss="squared", rounds=500, depth=4, rate=0.2, validation_tol=0.01)
 KEYS = ["store", "item"]
 
 

@@ -80,7 +80,7 @@ def _near_classes(docs: DataFrame, units: DataFrame) -> DataFrame:
     sizes = stored(sizes.where("low < high").select("bucket", "n"), "paragraph-buckets")
     members = stored(with_keys(meets, sizes.select("bucket"), "bucket").distinct().join(sizes, "bucket"), "paragraph-members")
     keys = stored(members.select(F.col("rep").alias("key")).distinct(), "paragraph-keys")
-    sets = with_keys(paragraphs(docs, 0), keys, "key").groupBy(F.col("key").alias("rep")).agg(F.max("marks").alias("shingles"))
+    sets = with_keys(paragraphs(docs, 0), keys, "key").groupBy(F.col("key").alias("rep")).agg(F.array_distinct(F.max("marks")).alias("shingles"))
     linked = bucket_components(members, stored(sets, "paragraph-sets"), PERCENT)
     return linked.select(F.col("rep").alias("key"), F.col("component_id").alias("component"))
 

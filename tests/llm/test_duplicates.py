@@ -13,7 +13,7 @@ import pytest
 from shelfcast.llm.components import components
 from shelfcast.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from shelfcast.llm.near_dedup import fast_similarity_sketch, linked, near_duplicates
-from shelfcast.llm.passages import repeated_passages
+from shelfcast.llm.passages import _near_classes, repeated_passages
 from tests.llm.conftest import DOCS, invented
 
 
@@ -118,6 +118,15 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert all(90 <= r["start"] and r["start"] + r["n_words"] <= 150 for r in got)
 
 
+def test_runs_of_one_word_are_one_shingle(spark, monkeypatch):
+    """Of three paragraphs in one bucket two share only a shingle that stands in them six times."""
+    marks = {1: list(range(30, 45)), 2: [7] * 6 + list(range(10, 19)), 3: [7] * 6 + list(range(20, 29))}
+    sets = spark.createDataFrame(list(marks.items()), "key long, marks array<long>")
+    monkeypatch.setattr("shelfcast.llm.passages.paragraphs", lambda docs, bands: sets)
+    met = spark.createDataFrame([(k, [1]) for k in marks], "key long, marks array<long>")
+    assert _near_classes(None, met).count() == 0
+
+
 def test_passages_of_odd_rows(odd_docs):
     found = {r["doc_id"] for r in repeated_passages(odd_docs).collect()}
     assert found == {1, 2, 3, 7, 8, None}

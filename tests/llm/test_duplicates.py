@@ -118,6 +118,18 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert all(90 <= r["start"] and r["start"] + r["n_words"] <= 150 for r in got)
 
 
+def test_passages_are_returned_whole(spark):
+    """Thirty passages, each in two different surroundings, from their first word to their last."""
+    texts, expected = {}, set()
+    for i in range(30):
+        passage, lead = invented(1000 + i, 60 + 2 * i), 20 + i
+        for doc_id, ahead in ((i, lead), (100 + i, 2 * lead)):
+            texts[doc_id] = f"{invented(2000 + doc_id, ahead)} before{doc_id} {passage} after{doc_id} {invented(3000 + doc_id, 50)}"
+            expected.add((doc_id, ahead + 1, 60 + 2 * i, doc_id >= 100))
+    got = repeated_passages(spark.createDataFrame([(k, t, "en", "a") for k, t in texts.items()], DOCS)).collect()
+    assert {(r["doc_id"], r["start"], r["n_words"], r["removed"]) for r in got} == expected
+
+
 def test_runs_of_one_word_are_one_shingle(spark, monkeypatch):
     """Of three paragraphs in one bucket two share only a shingle that stands in them six times."""
     marks = {1: list(range(30, 45)), 2: [7] * 6 + list(range(10, 19)), 3: [7] * 6 + list(range(20, 29))}

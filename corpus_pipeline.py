@@ -21,8 +21,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near-duplicates."""
-    return without_dropped(docs, near_dedup.near_duplicates(docs).select("doc_id", "kept"))
+    """One document of each component of near-duplicates, of a similarity of at least 0.8."""
+    return without_dropped(docs, near_dedup.near_duplicates(docs, percent=80).select("doc_id", "kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

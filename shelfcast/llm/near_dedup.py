@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.common import mix, session, shingle_hashes, stored, with_keys
 from shelfcast.llm.components import components
 
-#: Bands and coordinates per band.  Sets of similarity 0.85 miss each other in all bands once in a million pairs.
-BANDS, ROWS = 36, 7
+#: Coordinates per band, and the chance that two sets of just the asked similarity miss each other in all bands.
+ROWS, MISS = 7, 1e-6
 #: Shingles (8 bytes each) that one block of a bucket may hold, and that a task gathers.
 BLOCK_SHINGLES, TASK_SHINGLES = 500_000, 1_000_000
 #: Text bytes sketched together.
@@ -48,7 +49,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable), kept (doc_id = component_id).
     """
     session(docs)
-    rows = stored(sketches(docs, width), "sketches")
+    rows = stored(sketches(docs, width, bands_for(percent)), "sketches")
     full = rows.where("n_shingles > 0")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("rep")).where("rep is not null"), "classes")
     heads = full.join(classes.withColumnRenamed("rep", "doc_id"), ["set_key", "doc_id"])
@@ -63,6 +64,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     )
 
 
+def bands_for(percent: int) -> int:
+    """Bands that sets of this similarity need: 36 for 85 percent, 59 for 80."""
+    return ceil(log(MISS) / log(1 - (min(percent, 99) / 100) ** ROWS))
+
+
 def class_components(heads: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
     """Components (rep, component_id) of ``heads`` (rep, bands); classes without a link may be missing."""
     meets = heads.select("rep", F.explode("bands").alias("bucket"))
@@ -182,7 +188,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return binary.mapInArrow(sets, "rep long, shingles array<long>").groupBy("rep").agg(F.max("shingles").alias("shingles"))
 
 
-def sketches(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def sketches(docs: DataFrame, width: int, bands: int, rows: int = ROWS) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets, null for empty ones) and bands of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from shelfcast.llm.components import components
 from shelfcast.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from shelfcast.llm.near_dedup import fast_similarity_sketch, linked, near_duplicates
@@ -85,6 +86,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(x["kept"] == (x["doc_id"] == x["component_id"]) for x in got)
 
 
+def test_pipeline_drops_copies_of_similarity_082(spark):
+    words = invented(700, 150).split()
+    texts = [" ".join(words), " ".join(words[:-14]) + " " + invented(701, 14)]
+    a, b = map(_shingles, texts)
+    assert 0.81 < len(a & b) / len(a | b) < 0.83
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], DOCS)
+    assert [r["doc_id"] for r in drop_near_copies(spark, docs, "").collect()] == [0]
+
+
 def test_sketches_estimate_similarity():
     r = np.random.default_rng(1)
     common = r.integers(0, 2**64, 300, dtype=np.uint64)

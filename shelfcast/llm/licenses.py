@@ -82,6 +82,15 @@ RULES = [
     ("MPL-2.0", ["mpl-2-notice"]),
 ]
 
+#: Further licences that are recognised by their SPDX tag.
+TAGGED = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Artistic-2.0", "BSD-2-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT-0", "MPL-2.0", "Unlicense", "Zlib",
+]
+SENTENCES |= {f"spdx-{name.lower()}": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+RULES += [(name, [f"spdx-{name.lower()}"]) for name in TAGGED]
+
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.llm import exact_dedup, language, licenses, mixing, near_dedup, packing, passages, quality, toxicity, warc
+from shelfcast.llm import bpe, exact_dedup, language, licenses, mixing, near_dedup, packing, passages, quality, toxicity, warc
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near-duplicates of each document, and whether it is the one to keep."""
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as byte-level BPE tokens and back: how many there are, and checksums of the ids and of the decoded text."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = bpe.encode(_table(spark, sf_dir, "documents"), file)
+    tokens = tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids"
+    )
+    return bpe.decode(tokens, file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

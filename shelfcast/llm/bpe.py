@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 #: How byte-level tokenizers split a text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose token ids a worker remembers, some 150 bytes each.
-KNOWN_WORDS = 500_000
+#: Words whose token ids a worker remembers, some 250 bytes each.
+KNOWN_WORDS = 200_000
 #: Words of more bytes are merged with a heap, as each scan of the array takes time in line with its length.
 SHORT_WORD = 200
 #: Tokens in a batch that a worker hands back (4 bytes each), unless one text alone has more.
@@ -66,9 +66,15 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
         for batch in batches:
-            ids = batch.column(batch.num_columns - 1)
-            texts = pa.array([tokenizer.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
-            yield pa.record_batch([*batch.columns[:-1], texts], [*batch.schema.names[:-1], "text"])
+            names = [*batch.schema.names[:-1], "text"]
+            start, texts, size = 0, [], 0
+            for row, ids in enumerate(batch.column(batch.num_columns - 1), 1):
+                texts.append(tokenizer.decode(ids.values.to_numpy().tolist() if ids.is_valid else []))
+                size += len(texts[-1])
+                if size >= 4 * BATCH_TOKENS or row == batch.num_rows:
+                    rows = batch.slice(start, row - start)
+                    yield pa.record_batch([*rows.columns[:-1], pa.array(texts, pa.string())], names)
+                    start, texts, size = row, [], 0
 
     return tokens.mapInArrow(work, T.StructType([*tokens.schema.fields[:-1], T.StructField("text", T.StringType())]))
 

@@ -9,6 +9,7 @@ fetches those once, derives the nodes in between, and writes each row's proof.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
@@ -57,19 +58,20 @@ def audit(
     rows = _numbered(rows, ["member", "doc_id", "leaf"])
     groups = _numbered(rows.groupBy("member").agg(F.min("row").alias("start"), F.count("*").alias("width")), ["member"])
     groups = groups.select(F.col("member").alias("group"), "start", "width", (F.col("row") + 1).alias("tree"))
-    n_groups = groups.count()
+    n_groups, widest = groups.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(0))).first()
     leaves = rows.join(groups, F.col("member").eqNullSafe(F.col("group"))).select(
         "tree", "width", (F.col("row") - F.col("start")).alias("place"), "doc_id", "leaf", "received"
     ).withColumn("chunk", F.shiftright("place", chunk_levels))
     chunks = leaves.groupBy("tree", "chunk")
 
     summary = stored(chunks.applyInArrow(lambda t: _summary(t, n_groups, chunk_levels), "chunk long, owner long, " + _NODES), "chunks")
-    nodes = _grown(summary.where("digest is not null").select("tree", "width", "level", "place", "digest"), chunk_levels)
+    tops = summary.where("digest is not null").select("tree", "width", "level", "place", "digest")
+    nodes = _grown(tops, chunk_levels, height(widest), chunk_levels)
     subroots = nodes.where(~F.expr(_BELOW_ROOT)).select(
         F.lit(0).cast("long").alias("tree"), F.lit(n_groups).cast("long").alias("width"),
         F.lit(0).alias("level"), (F.col("tree") - 1).alias("place"), "digest",
     )
-    nodes = nodes.unionByName(_grown(subroots, chunk_levels))
+    nodes = nodes.unionByName(_grown(subroots, 0, height(n_groups), chunk_levels))
     needed = summary.where("digest is null").select("owner", "chunk", "tree", "level", "place")
     fetched = needed.join(nodes.drop("width"), ["tree", "level", "place"])
 
@@ -89,22 +91,14 @@ def _numbered(df: DataFrame, order: list[str]) -> DataFrame:
     return placed.join(F.broadcast(starts), "part").withColumn("row", row).drop("part", "at", "before")
 
 
-def _grown(nodes: DataFrame, step: int) -> DataFrame:
-    """``nodes`` of one level per tree, with all nodes above them."""
+def _grown(nodes: DataFrame, lowest: int, highest: int, step: int) -> DataFrame:
+    """``nodes`` with all nodes above them, up to level ``highest``; those at ``lowest`` are complete."""
     levels = [nodes]
-    while True:
-        unfinished = levels[-1].where(_BELOW_ROOT)
-        if len(levels) > 1:  # of the nodes just made, only the highest go on
-            unfinished = unfinished.where(F.col("level") % step == 0)
+    for level in range(lowest, highest, step):
+        unfinished = levels[-1].where((F.col("level") == level) & F.expr(_BELOW_ROOT))
         neighbours = unfinished.groupBy("tree", F.shiftright("place", step))
-        above = stored(neighbours.applyInArrow(lambda t: _above(t, step), _NODES), "nodes")
-        if above.isEmpty():
-            break
-        levels.append(above)
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
+        levels.append(stored(neighbours.applyInArrow(lambda t: _above(t, step), _NODES), "nodes"))
+    return reduce(DataFrame.unionByName, levels)
 
 
 # ---------------------------------------------------------------- inside a task
@@ -117,7 +111,7 @@ def digest_of(children: Iterable[str]) -> str:
 
 def height(width: int) -> int:
     """Levels above the leaves of a tree of ``width`` leaves."""
-    return (width - 1).bit_length()
+    return max(0, width - 1).bit_length()
 
 
 def missing(places: Iterable[int], width: int) -> list[tuple[int, int]]:

@@ -7,15 +7,19 @@ mean, then the 30-day mean, then 0.  Feature tables keep their NULLs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models.trees import Trees, from_mllib, joined
 from shelfcast.operators.features import CATEGORICAL_INPUTS, FEATURE_COLUMNS, MODEL_INPUTS
+from shelfcast.sources.sinks import scratch_table
 
 VECTOR = "features"
 
@@ -64,19 +68,8 @@ def with_vector(df: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFram
     return out.drop(*[f"_in_{c}" for c in inputs])
 
 
-def fit_point(
-    train: DataFrame,
-    settings: BoostingSettings = BoostingSettings(),
-    label: str = "sales",
-    validation_col: str | None = None,
-    inputs: Sequence[str] = MODEL_INPUTS,
-) -> GBTRegressionModel:
-    """Fit one global boosted-tree model on ``train`` (a distributed MLlib fit).
-
-    With ``validation_col`` (a boolean column), those rows are held out of the
-    fit and used to stop adding rounds once the validation loss stops improving.
-    """
-    gbt = GBTRegressor(
+def _boosting(settings: BoostingSettings, label: str) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol=VECTOR,
         labelCol=label,
         lossType=settings.loss,
@@ -89,6 +82,21 @@ def fit_point(
         seed=settings.seed,
         validationTol=settings.validation_tol,
     )
+
+
+def fit_point(
+    train: DataFrame,
+    settings: BoostingSettings = BoostingSettings(),
+    label: str = "sales",
+    validation_col: str | None = None,
+    inputs: Sequence[str] = MODEL_INPUTS,
+) -> GBTRegressionModel:
+    """Fit one global boosted-tree model on ``train`` (a distributed MLlib fit).
+
+    With ``validation_col`` (a boolean column), those rows are held out of the
+    fit and used to stop adding rounds once the validation loss stops improving.
+    """
+    gbt = _boosting(settings, label)
     data = with_vector(train, inputs).select(VECTOR, F.col(label).cast("double").alias(label),
                                              *([validation_col] if validation_col else []))
     if validation_col:
@@ -102,12 +110,6 @@ def predict_point(model: GBTRegressionModel, df: DataFrame, inputs: Sequence[str
     return scored.drop(VECTOR)
 
 
-def loss_per_round(model: GBTRegressionModel, df: DataFrame, loss: str = "squared", inputs: Sequence[str] = MODEL_INPUTS, label: str = "sales") -> list[float]:
-    """The model's mean loss on ``df`` using only the first 1, 2, ... rounds."""
-    data = with_vector(df, inputs).select(VECTOR, F.col(label).cast("double").alias(label))
-    return list(model.evaluateEachIteration(data, loss))
-
-
 def best_round(validation_loss: Sequence[float], patience: int) -> int:
     """The round (1-based) with the lowest loss before the first ``patience`` rounds in a row that bring no gain."""
     best, best_loss = 1, float("inf")
@@ -119,29 +121,68 @@ def best_round(validation_loss: Sequence[float], patience: int) -> int:
     return best
 
 
-def fit_point_early_stopped(
-    fit_rows: DataFrame,
-    validation_rows: DataFrame,
+def add_predictions(df: DataFrame, predict: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add one column per output of ``predict``, which takes rows of filled inputs; inputs are matched by name."""
+    names = list(names)
+
+    @F.pandas_udf(", ".join(f"{n} double" for n in names))
+    def outputs(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(predict(np.column_stack(columns)), columns=names)
+
+    scored = filled_inputs(df, inputs).withColumn("_outputs", outputs(*[f"_in_{c}" for c in inputs]))
+    return scored.select(*df.columns, *[F.col("_outputs")[n].alias(n) for n in names])
+
+
+@dataclass(frozen=True)
+class PointTrees:
+    """A fit that ended by patience: its trees up to the best round, and the losses of all rounds."""
+
+    trees: Trees
+    validation_losses: list[float]
+    fit_losses: list[float]
+    inputs: Sequence[str] = tuple(MODEL_INPUTS)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.trees.predict(x)
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Add the prediction to ``df``."""
+        return add_predictions(df, self.predict, self.inputs, [out])
+
+
+def fit_with_patience(
+    rows: DataFrame,
+    validation_col: str,
     settings: BoostingSettings = BoostingSettings(),
     patience: int = 50,
     inputs: Sequence[str] = MODEL_INPUTS,
-) -> GBTRegressionModel:
-    """Fit on ``fit_rows`` and keep only the rounds up to the best validation loss.
-
-    Fits grow until ``patience`` rounds after the best one brought no gain, or
-    until they have ``settings.rounds`` trees.  Boosting is deterministic, so a
-    shorter or longer fit has the same first trees, and doubling the length
-    costs at most about twice the last fit.  Validation rows are never fitted on.
+    fit_losses: bool = False,
+) -> PointTrees:
+    """Boost squared error until ``patience`` rounds in a row bring no gain on validation rows; keep the best round.
+
+    Trees are fitted a patience at a time, on what the trees before them left
+    unexplained, which is stored with the rows.  So going on costs the new trees
+    only, and no fit is repeated.  The first tree of such a part takes a full
+    step, the others one of ``settings.rate``.  With ``fit_losses`` the loss on
+    the rows fitted is measured too.
     """
-    fit_rows = fit_rows.persist()
-    rounds = min(patience + 1, settings.rounds)
+    left = F.col("sales").cast("double").alias("left")
+    state = scratch_table(with_vector(rows, inputs).select(VECTOR, left, validation_col), "boosting").persist()
+    parts: list[Trees] = []
+    losses: tuple[list[float], list[float]] = [], []
     while True:
-        model = fit_point(fit_rows, replace(settings, rounds=rounds), inputs=inputs)
-        best = best_round(loss_per_round(model, validation_rows, settings.loss, inputs), patience)
-        if best + patience <= rounds or rounds == settings.rounds:
-            break
-        rounds = min(2 * rounds, settings.rounds)
-    if best < rounds:
-        model = fit_point(fit_rows, replace(settings, rounds=best), inputs=inputs)
-    fit_rows.unpersist()
-    return model
+        fit_rows, held_out = state.where(~F.col(validation_col)), state.where(validation_col)
+        model = _boosting(replace(settings, rounds=min(patience + 1, settings.rounds - len(losses[0]))), "left").fit(fit_rows)
+        parts.append(from_mllib(model))
+        losses[0].extend(model.evaluateEachIteration(held_out, "squared"))
+        if fit_losses:
+            losses[1].extend(model.evaluateEachIteration(fit_rows, "squared"))
+        best = best_round(losses[0], patience)
+        if len(losses[0]) - best >= patience or len(losses[0]) >= settings.rounds:
+            state.unpersist()
+            return PointTrees(joined(parts).first(best), *losses, tuple(inputs))
+        explained = model.setPredictionCol("explained").transform(state)
+        after = explained.select(VECTOR, (F.col("left") - F.col("explained")).alias("left"), validation_col)
+        after = scratch_table(after, "boosting").persist()
+        state.unpersist()
+        state = after

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
 from shelfcast.functions.numeric import non_negative
-from shelfcast.models.point import BoostingSettings, fit_point, fit_point_early_stopped, loss_per_round, predict_point
-from shelfcast.models.quantile import QuantileModel, fit_quantiles
-from shelfcast.models.recursive import PointAsMedian, recursive_model_forecast
+from shelfcast.models.point import BoostingSettings, PointTrees, best_round, fit_point, fit_with_patience, predict_point
+from shelfcast.models.quantile import QuantileModel, QuantileSettings, fit_quantiles
+from shelfcast.models.recursive import recursive_model_forecast
 from shelfcast.operators import evaluation, features, profiling, requests as req, splits, stock
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.operators.recursive import LOOKBACK
 from shelfcast.plans import sales
-from shelfcast.session import dataset_key, model_path, path_exists, table_path
-from shelfcast.sources.sinks import overwrite_parquet, scratch_table
+from shelfcast.session import dataset_key, model_path, table_path
+from shelfcast.sources.sinks import has_version, overwrite_parquet, scratch_table
 from shelfcast.sources.tables import STOCK_REQUESTS_SCHEMA, read_stock_requests
 
 #: A fixed number of rounds: bulk sales make the squared error of a single month too noisy to end a fit by.
@@ -32,7 +32,8 @@ SQUARED = BoostingSettings(loss="squared")
 ABSOLUTE = BoostingSettings(loss="absolute", rounds=500, rate=1.0, validation_tol=0.0003)
 EARLY_STOP = BoostingSettings(loss="squared", rounds=1000, rate=0.1)
 PATIENCE = 50
-BACKTEST = BoostingSettings(loss="squared", rounds=500, depth=4, rate=0.2, validation_tol=0.0001)
+BACKTEST = BoostingSettings(loss="squared", rounds=500, depth=4, rate=0.2)
+BACKTEST_PATIENCE = 15
 KEYS = ["store", "item"]
 
 
@@ -54,7 +55,7 @@ def with_roles(train: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def _load_or(spark: SparkSession, path: str, build):
     """The saved model, or a new one if none was saved; a model that can't be read is an error."""
-    return QuantileModel.load(path) if path_exists(spark, f"{path}/calibration/_SUCCESS") else build()
+    return QuantileModel.load(path) if has_version(spark, path) else build()
 
 
 # ---------------------------------------------------------------- point models
@@ -103,45 +104,33 @@ def encode_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _early_stopped(spark: SparkSession, base_dir: str):
+def _early_stopped(spark: SparkSession, base_dir: str, fit_losses: bool = False) -> tuple[PointTrees, DataFrame]:
     ft, cutoff, train, test = holdout_inputs(spark, base_dir)
-    flagged = with_roles(train, cutoff).persist()
-    fit_rows, val_rows = flagged.where(~F.col("is_validation")), flagged.where(F.col("is_validation"))
-    model = fit_point_early_stopped(fit_rows, val_rows, EARLY_STOP, PATIENCE)
-    return model, fit_rows, val_rows, test
-
-
-def _rmse(model, df: DataFrame) -> float | None:
-    scored = predict_point(model, df)
-    r = scored.agg(evaluation.rmse("sales", "prediction").alias("r")).first()
-    return r["r"]
+    return fit_with_patience(with_roles(train, cutoff), "is_validation", EARLY_STOP, PATIENCE, fit_losses=fit_losses), test
 
 
 def early_stopped_point_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point model with early stopping on the validation month: rounds used and its errors."""
-    model, fit_rows, val_rows, test = _early_stopped(spark, base_dir)
-    row = (int(model.getNumTrees), _rmse(model, val_rows), _rmse(model, test))
+    model, test = _early_stopped(spark, base_dir)
+    holdout = model.transform(test).agg(evaluation.rmse("sales", "prediction")).first()[0]
+    row = (len(model.trees.roots), float(min(model.validation_losses)) ** 0.5, holdout)
     return spark.createDataFrame([row], "rounds int, validation_rmse double, holdout_rmse double")
 
 
 def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared loss after each round on fit and validation rows, with the best round marked."""
-    model, fit_rows, val_rows, test = _early_stopped(spark, base_dir)
-    train_loss = loss_per_round(model, fit_rows)
-    val_loss = loss_per_round(model, val_rows)
-    best = min(range(len(val_loss)), key=lambda i: (val_loss[i], i))
-    data = [(i + 1, float(t), float(v), i == best) for i, (t, v) in enumerate(zip(train_loss, val_loss))]
+    model, _ = _early_stopped(spark, base_dir, fit_losses=True)
+    best = best_round(model.validation_losses, PATIENCE)
+    losses = zip(model.fit_losses, model.validation_losses)
+    data = [(k, float(fit), float(held), k == best) for k, (fit, held) in enumerate(losses, 1)]
     return spark.createDataFrame(data, "round int, train_loss double, validation_loss double, is_best boolean")
 
 
 # ---------------------------------------------------------------- quantile models
 
-def train_quantile_model(train: DataFrame, cutoff: dt.date, settings: BoostingSettings = ABSOLUTE) -> QuantileModel:
-    """Fit on train rows outside the validation slice; the slice ends the fit and calibrates it."""
-    flagged = with_roles(train, cutoff).persist()
-    model = fit_quantiles(flagged, "is_validation", settings)
-    flagged.unpersist()
-    return model
+def train_quantile_model(train: DataFrame, cutoff: dt.date, settings: QuantileSettings = QuantileSettings()) -> QuantileModel:
+    """Fit on train rows outside the validation slice, whose loss ends the fit."""
+    return fit_quantiles(with_roles(train, cutoff), "is_validation", settings)
 
 
 def quantile_model(spark: SparkSession, base_dir: str) -> QuantileModel:
@@ -282,7 +271,7 @@ def _fold_accuracy(clean: DataFrame, lagged: DataFrame, cutoff: dt.date) -> tupl
     """Fit one fold's model on rows before its cutoff, forecast its month recursively, and score it."""
     c = F.lit(cutoff)
     flagged = with_roles(lagged.where(F.col("date") < c), cutoff)
-    model = PointAsMedian(fit_point(flagged, BACKTEST, validation_col="is_validation"))
+    model = fit_with_patience(flagged, "is_validation", BACKTEST, BACKTEST_PATIENCE)
     near = clean.where((F.col("date") >= F.date_sub(c, LOOKBACK)) & (F.col("date") < F.add_months(c, 1)))
     fc = recursive_model_forecast(model, near.withColumn("cutoff", c), quantiles=False)
     fc = fc.withColumn("month", F.date_format("cutoff", "yyyy-MM"))

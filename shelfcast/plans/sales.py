@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
 from shelfcast.operators import cleaning, features, profiling, splits
-from shelfcast.session import input_version, path_exists, table_path
-from shelfcast.sources.sinks import overwrite_parquet, scratch_table
+from shelfcast.session import input_version, table_path
+from shelfcast.sources.sinks import has_version, overwrite_parquet, read_version, scratch_table
 from shelfcast.sources.tables import parse_sales_lines, read_daily_sales
 
 UPSERT_LOAD_TIME = dt.datetime(2023, 12, 1)
@@ -88,7 +88,7 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored feature table; it is built first if there is none or the feed has changed since."""
     path = _feature_path(spark, base_dir)
-    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else build_feature_table(spark, base_dir)
+    return read_version(spark, path) if has_version(spark, path) else build_feature_table(spark, base_dir)
 
 
 def _feature_path(spark: SparkSession, base_dir: str) -> str:
@@ -106,8 +106,7 @@ def refresh_feature_table(spark: SparkSession, base_dir: str, load_time: dt.date
     late = feed.where((F.col("loaded_at") >= t) & F.col("sales").isNotNull())
     clean = scratch_table(cleaning.merge_clean_sales(earlier, late).drop("loaded_at"))
     changed = scratch_table(late.select(*features.SERIES).distinct())
-    # The new version reads the stored one, so it is complete before it takes its place.
-    return overwrite_parquet(scratch_table(features.refresh_features(stored, clean, changed)), path)
+    return overwrite_parquet(features.refresh_features(stored, clean, changed), path)
 
 
 def feature_table_of(spark: SparkSession, base_dir: str) -> DataFrame:

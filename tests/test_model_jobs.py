@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.point import BoostingSettings, best_round, fit_point_early_stopped
+from shelfcast.models.point import BoostingSettings, best_round, fit_with_patience
 from shelfcast.operators import splits
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.plans import modeling, sales
@@ -66,11 +66,15 @@ def test_early_stopped_model_stays_within_the_round_limit(spark, small_dir):
     assert row["validation_rmse"] is not None and row["holdout_rmse"] is not None
 
 
-def test_early_stopping_grows_a_fit_while_validation_gains(spark):
+def test_a_fit_goes_on_while_validation_gains(spark):
     rows = spark.range(2000).selectExpr("double(id % 100) AS sales_rolling_mean_7", "0D AS sales_rolling_mean_30", "double(id % 100) AS sales", "id % 7 = 0 AS held")
-    settings = BoostingSettings(rounds=40, rate=0.1, depth=3, min_leaf_rows=1)
-    model = fit_point_early_stopped(rows.where("NOT held"), rows.where("held"), settings, patience=2, inputs=["sales_rolling_mean_7"])
-    assert model.getNumTrees == 40
+    settings = BoostingSettings(rounds=20, rate=0.1, depth=3, min_leaf_rows=1)
+    model = fit_with_patience(rows, "held", settings, patience=6, inputs=["sales_rolling_mean_7"], fit_losses=True)
+    assert len(model.trees.roots) == len(model.validation_losses) == len(model.fit_losses) == 20
+    # Losses go on from the trees before, and predictions are those of all parts together.
+    assert model.fit_losses == sorted(model.fit_losses, reverse=True)
+    loss = model.transform(rows.where("held")).agg(F.avg((F.col("sales") - F.col("prediction")) ** 2)).first()[0]
+    assert math.isclose(loss, model.validation_losses[-1], rel_tol=1e-9)
     assert best_round([5.0, 4.0, 4.5, 4.2, 3.0], patience=2) == 2
 
 
@@ -135,8 +139,7 @@ def test_quantile_model_bands_hold_out(spark, small_dir, holdout):
     assert ((pdf["p5"] <= pdf["p60"]) & (pdf["p60"] <= pdf["p98"])).all()
     pdf["mean"] = train.agg(F.avg("sales")).first()[0]
     assert _mae(pdf, "p60") < _mae(pdf, "mean")
-    # The upper band is calibrated for 98 percent; held-out days must stay well above the median's share.
-    assert (pdf["sales"] <= pdf["p98"]).mean() >= 0.8
+    assert (pdf["sales"] <= pdf["p98"]).mean() >= 0.9
 
 
 def _tiny_feed(spark) -> str:

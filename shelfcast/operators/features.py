@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
+from shelfcast.sources.sinks import scratch_table
 
 SERIES = ["store", "item"]
 LAGS = (1, 7, 30)
@@ -89,13 +90,12 @@ def store_profile(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def attach_profiles(df: DataFrame, history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Left-join item and store means computed on ``history`` to ``df``.
 
-    The profiles hold one row per item and per store.  No broadcast is forced:
-    adaptive execution turns the join into a broadcast join only when the
-    measured size of a profile is under the broadcast threshold, and keeps a
-    sort-merge join otherwise.
+    The profiles hold one row per item and per store.  They are stored first, so
+    Spark knows their size when it plans the joins: small ones are broadcast
+    and ``df`` isn't shuffled for them, larger ones are joined by key.
     """
-    items = item_profile(history, keys).drop("rows")
-    stores = store_profile(history, keys).drop("rows")
+    items = scratch_table(item_profile(history, keys).drop("rows"), "item_profile")
+    stores = scratch_table(store_profile(history, keys).drop("rows"), "store_profile")
     return df.join(items, [*keys, "item"], "left").join(stores, [*keys, "store"], "left")
 
 
@@ -129,6 +129,32 @@ def feature_table(clean: DataFrame) -> DataFrame:
     )
 
 
+def past_category_means(clean: DataFrame) -> DataFrame:
+    """Clean rows with the mean sales, on earlier days only, of all rows that share each categorical input.
+
+    Column ``mean_x`` belongs to input x and is NULL where no earlier row has the
+    same value.  So a row never sees its own day or later ones, and the means can
+    stand for the categories in training data without a leak.  The calendar
+    inputs follow from the date, so one row per day of the history serves all
+    five; stores and items have one row per day on which they sold.
+    """
+    before = [Window.unboundedPreceding, -1]
+
+    def past_mean(value: str):
+        w = Window.partitionBy(value).orderBy("date").rowsBetween(*before)
+        return (F.sum("total").over(w) / F.sum("rows").over(w)).alias(f"mean_{value}")
+
+    def per_day(*keys: str) -> DataFrame:
+        return clean.groupBy(*keys, "date").agg(F.sum("sales").alias("total"), F.count("*").alias("rows"))
+
+    calendar = [c for c in CATEGORICAL_INPUTS if c not in SERIES]
+    days = with_calendar(per_day(), with_day=False).select("date", *map(past_mean, calendar))
+    out = clean.select("date", *SERIES, "sales").join(F.broadcast(days), "date")  # at most one row per day of the span
+    for key in SERIES:
+        out = out.join(per_day(key).select(key, "date", past_mean(key)), [key, "date"])
+    return out.select("date", *SERIES, "sales", *[f"mean_{c}" for c in CATEGORICAL_INPUTS])
+
+
 def refresh_features(stored: DataFrame, clean: DataFrame, changed: DataFrame) -> DataFrame:
     """A stored feature table brought up to date with ``clean``, which holds new values in the ``changed`` series.
 

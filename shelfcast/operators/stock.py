@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import stable_ceil, stable_trunc
+from shelfcast.functions.parsing import trimmed
 from shelfcast.operators.evaluation import clipped_forecasts
 from shelfcast.sources.sinks import scratch_table
 
@@ -171,7 +172,7 @@ def latest_run_order(order: DataFrame, products: DataFrame) -> DataFrame:
     """The latest run's order lines with a positive volume, with product code and trimmed name."""
     latest = order.agg(F.max("run_date").alias("run_date"))
     lines = order.join(latest, "run_date").where(F.col("order_volume") > 0)
-    prods = products.select("item", "sku", F.trim(F.col("name")).alias("name"))
+    prods = products.select("item", "sku", trimmed(F.col("name")).alias("name"))
     return lines.join(prods, "item", "left").select(
         "store", "item", "sku", "name", "predicted_sales_int", "order_volume", "safety_buffer"
     )

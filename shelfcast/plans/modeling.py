@@ -42,7 +42,7 @@ KEYS = ["store", "item"]
 def holdout_inputs(spark: SparkSession, base_dir: str):
     """The stored feature table, its holdout cutoff, and its train and test rows."""
     ft = sales.stored_feature_table(spark, base_dir)
-    cutoff = splits.holdout_cutoff(sales.clean_sales_of(spark, base_dir))
+    cutoff = sales.latest_cutoff(spark, base_dir)
     c = F.lit(cutoff)
     return ft, cutoff, ft.where(F.col("date") < c), ft.where(F.col("date") >= c)
 
@@ -196,7 +196,7 @@ def holdout_quantile_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def detrended_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout quantile forecast on sales minus each series' linear trend, with the trend added back."""
     clean = sales.clean_sales_of(spark, base_dir)
-    cutoff = splits.holdout_cutoff(clean)
+    cutoff = sales.latest_cutoff(spark, base_dir)
     c = F.lit(cutoff)
     trend = profiling.linear_trend(clean.where(F.col("date") < c)).select("store", "item", "slope", "intercept")
     t = F.datediff("date", F.lit(profiling.TREND_ORIGIN).cast("date")).cast("double")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluation, recursive, splits, stock
-from shelfcast.plans.sales import clean_sales_of
+from shelfcast.plans.sales import clean_sales_of, latest_cutoff
 
 
 def holdout_formula_forecast(
@@ -25,12 +25,12 @@ def holdout_formula_forecast(
 
 def recursive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every series forecast day by day over the holdout, feeding its median forecast back."""
-    return holdout_formula_forecast(clean_sales_of(spark, base_dir))
+    return holdout_formula_forecast(clean_sales_of(spark, base_dir), latest_cutoff(spark, base_dir))
 
 
 def recursive_point_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same recursion with a single point prediction per day."""
-    return holdout_formula_forecast(clean_sales_of(spark, base_dir), quantiles=False)
+    return holdout_formula_forecast(clean_sales_of(spark, base_dir), latest_cutoff(spark, base_dir), quantiles=False)
 
 
 def fold_rows(clean: DataFrame, folds: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def walk_forward_formula_backtest(spark: SparkSession, base_dir: str, warmup_mon
 def holdout_top_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Which series need the largest orders over the holdout: formula forecast, purchase order, top k."""
     fc = recursive_forecast(spark, base_dir)
-    c = splits.holdout_cutoff(clean_sales_of(spark, base_dir))
+    c = latest_cutoff(spark, base_dir)
     as_stored = fc.select(
         F.lit(c).alias("run_date"), "store", "item", "date",
         F.col("lower_ci").alias("p5"), F.col("predicted_sales").alias("p60"), F.col("upper_ci").alias("p98"),

@@ -114,6 +114,16 @@ def feature_table_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.feature_table(clean_sales_once(spark, base_dir))
 
 
+def latest_cutoff(spark: SparkSession, base_dir: str) -> dt.date:
+    """The holdout cutoff, from two columns of the feed: clean sales have the same days as its non-null records."""
+    return splits.holdout_cutoff(read_daily_sales(spark, base_dir).where(F.col("sales").isNotNull()))
+
+
+def past_category_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales with each categorical model input's mean sales on earlier days."""
+    return features.past_category_means(clean_sales_once(spark, base_dir))
+
+
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean sales with calendar parts and holiday and shopping-day flags."""
     return with_calendar(clean_sales_of(spark, base_dir))
@@ -151,7 +161,7 @@ def latest_series_rows(spark: SparkSession, base_dir: str, as_of: dt.date = LATE
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean sales labelled train or test at the holdout cutoff."""
-    return splits.holdout_split(clean_sales_of(spark, base_dir))
+    return splits.holdout_split(clean_sales_of(spark, base_dir), latest_cutoff(spark, base_dir))
 
 
 def ratio_split(spark: SparkSession, base_dir: str, share: float = 0.7) -> DataFrame:
@@ -162,7 +172,7 @@ def ratio_split(spark: SparkSession, base_dir: str, share: float = 0.7) -> DataF
 def validation_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train rows of the holdout split, the month before the cutoff marked as validation."""
     clean = clean_sales_once(spark, base_dir)
-    cutoff = splits.holdout_cutoff(clean)
+    cutoff = latest_cutoff(spark, base_dir)
     train = clean.where(F.col("date") < F.lit(cutoff))
     return splits.validation_slice(train, cutoff)
 
@@ -175,7 +185,7 @@ def monthly_fold_cutoffs(spark: SparkSession, base_dir: str, warmup_months: int
 def fold_feature_table(spark: SparkSession, base_dir: str, cutoff: dt.date | None = None) -> DataFrame:
     """Features rebuilt inside one time fold; nothing on or after the cutoff reaches training."""
     clean = clean_sales_once(spark, base_dir)
-    c = cutoff or splits.holdout_cutoff(clean)
+    c = cutoff or latest_cutoff(spark, base_dir)
     return features.fold_features(clean, c)
 
 

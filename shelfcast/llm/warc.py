@@ -9,6 +9,7 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from hashlib import sha1
 
 from pyarrow import fs
@@ -222,32 +223,42 @@ class WarcReader(DataSourceReader):
         inflate = zlib.decompressobj(31)
         text, used = inflate.decompress(data), len(data)
 
-        def more() -> bool:
-            nonlocal text, used
+        def more() -> bytes:
+            nonlocal used
             data = b"" if inflate.eof else file.read(max(HEAD_BYTES, (size or 0) - used))
-            text, used = text + inflate.decompress(data), used + len(data)
-            return bool(data)
+            used += len(data)
+            return data
 
-        while text.count(b"\r\n\r\n") < 2 and more():
-            pass
-        head, _, block = text.partition(b"\r\n\r\n")
+        def read_past(blank_lines: int) -> None:
+            nonlocal text
+            while text.count(b"\r\n\r\n") < blank_lines and (data := more()):
+                text += inflate.decompress(data)
+
+        read_past(1)
+        head = text.partition(b"\r\n\r\n")[0]
         fields = header_fields(head)
         values = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
         if values["payload_digest"]:
             values["payload_digest"] = values["payload_digest"].removeprefix("sha1:")
+        has_http = values["record_type"] in ("response", "revisit")
+        if has_http:
+            read_past(2)
         wanted = all(values[c] in v for c, v in self.wanted.items())
         full = self.payload and wanted and values["record_type"] == "response"
         if full or not size:
-            while more():
-                pass
-            block = text[len(head) + 4 :]
+            text = b"".join([text, *(inflate.decompress(data) for data in iter(more, b""))])
         following = at + (size or used - len(inflate.unused_data))
         if not wanted:
             return None, following
-        http, _, body = block.partition(b"\r\n\r\n")
-        length = int(header_fields(http).get("content-length", 0))
-        body = body[:length] if full else None
-        if full and values["payload_digest"] not in (None, payload_digest(body)):
+        block = text[len(head) + 4 :]
+        http = block.partition(b"\r\n\r\n")[0] if has_http else b""
+        start = len(http) + 4 if has_http else 0
+        length = max(0, int(fields.get("content-length", 0)) - start)
+        if values["record_type"] == "revisit":  # it has the headers of its page, but no payload
+            length = int(header_fields(http).get("content-length", 0))
+        body = block[start : start + length] if full else None
+        digest = values["payload_digest"] or ""
+        if full and len(digest) == 32 and digest != payload_digest(body):  # other kinds of digest aren't checked
             raise OSError(f"{file}: the payload of {values['record_id']} doesn't match its digest")
         return (*values.values(), length, body), following
 
@@ -260,6 +271,7 @@ def record_bytes(row: dict) -> bytes:
     block = http if revisit else http + payload
     fields = {h: row[c] for c, h in HEADERS.items() if row[c] is not None}
     fields["WARC-Payload-Digest"] = "sha1:" + payload_digest(payload)
+    fields["WARC-Date"] = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields |= {"WARC-Profile": PROFILE} if revisit else {}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields.items())

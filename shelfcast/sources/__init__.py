@@ -13,7 +13,7 @@ from shelfcast.sources.tables import (
     read_stores,
     read_table,
 )
-from shelfcast.sources.sinks import overwrite_csv, overwrite_parquet
+from shelfcast.sources.sinks import overwrite_csv, overwrite_parquet, read_version
 
 __all__ = [
     "DAILY_SALES_SCHEMA",
@@ -29,4 +29,5 @@ __all__ = [
     "read_table",
     "overwrite_csv",
     "overwrite_parquet",
+    "read_version",
 ]

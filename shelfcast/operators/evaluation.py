@@ -188,39 +188,44 @@ def residual_histogram(evaluated: DataFrame, bins: int = 30, col: str = "residua
     )
 
 
-def residual_density(evaluated: DataFrame, points: int = 200, col: str = "residual") -> DataFrame:
+def residual_density(evaluated: DataFrame, points: int = 200, col: str = "residual", terms: int = 12) -> DataFrame:
     """Gaussian kernel density of the residuals per run on an evenly spaced grid.
 
-    Bandwidth is Scott's rule ``s * n^(-1/5)`` with the sample deviation.  Each
-    residual meets the ``points`` grid points of its own run (an equi-join on
-    run_date, ``points`` rows per run), and the kernel sums are partial
-    aggregates, so the shuffle carries one partial sum per grid point and task.
+    Bandwidth h is Scott's rule ``s * n^(-1/5)`` with the sample deviation.  The
+    sums are a fast Gauss transform: residuals fall into boxes of width h / 2,
+    of which only ``terms`` power sums are kept, and each box then adds its
+    Taylor series to the grid.  Rows are aggregated once and never multiplied;
+    boxes grow far more slowly than rows.  With 12 terms the density is within
+    1e-11 of a single kernel's peak, ``1 / (h * sqrt(2 pi))``.  NULL residuals
+    are left out.
     """
+    evaluated = evaluated.select("run_date", F.col(col).cast("double").alias("e")).where("e is not null")
     stats = evaluated.groupBy("run_date").agg(
-        F.count(F.col(col)).alias("n"),
-        F.stddev_samp(F.col(col)).alias("s"),
-        F.min(col).alias("lo"),
-        F.max(col).alias("hi"),
+        F.count("e").alias("n"), F.stddev_samp("e").alias("s"), F.min("e").alias("lo"), F.max("e").alias("hi")
     )
     stats = stats.where(F.col("n") >= 2).withColumn("h", F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))
-    stats = stats.where(F.col("h") > 0)
+    stats = scratch_table(stats.where(F.col("h") > 0))
+
+    offset = (F.col("e") - F.col("lo")) / F.col("h")
+    boxed = evaluated.join(stats, "run_date").select("run_date", F.round(2 * offset).alias("box"), offset.alias("offset"))
+    inside = F.col("offset") - F.col("box") / 2
+    weight = F.exp(-inside * inside / 2)
+    boxes = boxed.groupBy("run_date", "box").agg(*[
+        (F.sum(weight * F.pow(inside, F.lit(k))) / math.factorial(k)).alias(f"m{k}") for k in range(terms)
+    ])
+
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = stats.select(
-        "run_date", "n", "h",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-        F.col("lo"), F.col("hi"), step.alias("step"),
-    ).select("run_date", "n", "h", "point",
-             F.when(F.col("point") == points - 1, F.col("hi"))
-             .otherwise(F.col("lo") + F.col("point") * F.col("step")).alias("x"))
-    grid = scratch_table(grid)
-    u = (F.col("x") - F.col(col)) / F.col("h")
-    kernel = F.exp(-u * u / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return (
-        evaluated.select("run_date", col)
-        .join(grid, "run_date")
-        .groupBy("run_date", "point", "x")
-        .agg((F.sum(kernel) / F.first("n")).alias("density"))
-        .select("run_date", "point", "x", "density")
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn(
+        "x", F.when(F.col("point") == points - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * step)
+    )
+    u = (F.col("x") - F.col("lo")) / F.col("h") - F.col("box") / 2
+    near = boxes.join(grid, "run_date").withColumn("u", u)
+    series = F.col(f"m{terms - 1}")
+    for k in reversed(range(terms - 1)):
+        series = F.col(f"m{k}") + F.col("u") * series
+    total = F.sum(F.exp(-F.col("u") * F.col("u") / 2) * series)
+    return near.groupBy("run_date", "point", "x").agg(
+        (total / F.first(F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")
     )
 
 

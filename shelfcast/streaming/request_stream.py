@@ -2,8 +2,10 @@
 
 History states are computed once when the job starts and stored; the model is
 loaded once.  Repeated deliveries of a request are dropped by a streaming
-de-duplication on ``request_id`` whose state lives in the checkpoint, so a
-request is answered once across batches and restarts.  Each micro-batch writes
+de-duplication on ``request_id``, so a request is answered once across batches
+and restarts, however late it comes again.  The ids are kept in RocksDB: on
+disk, with a bounded part in memory, and saved to the checkpoint as changes.
+Each micro-batch writes
 its answers and rejects to folders named by the batch id, replacing them if
 the batch is replayed after a restart, which makes the sinks exactly-once.
 """
@@ -11,6 +13,8 @@ the batch is replayed after a restart, which makes the sinks exactly-once.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +28,28 @@ ANSWER_SCHEMA = (
     "request_id bigint, store bigint, item bigint, date date, current_stock bigint, p5_low double, "
     "p60_median double, p98_high double, status string, suggested_order_quantity bigint, reason string"
 )
+#: Settings of a stream whose state grows with the ids it has seen; they take effect when the stream starts.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 REJECT_SCHEMA = "request_id bigint, date_text string, store bigint, item bigint, reason string"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block only."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def freeze_history(spark: SparkSession, history: DataFrame, folder: str):
     """Store the history's series states, store-day states and store first days; return them.
 
@@ -74,7 +97,8 @@ def start_request_stream(
 
     writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with settings(spark, STATE_ON_DISK):
+        return writer.start()
 
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:

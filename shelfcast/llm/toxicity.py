@@ -31,8 +31,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) for what ``labels`` (doc_id, toxic) marks as toxic.
 
     The model learns from labelled documents whose crc32(doc_id) modulo 5 is
-    not 0, LEARN_ROWS of them at most, chosen by a hash of the id; null labels
-    are left out, and of several labels of a document the highest counts.
+    not 0: those whose ids have the LEARN_ROWS smallest hashes; null labels are
+    left out, and of several labels of a document the highest counts.
     Labels and ids are never inputs of a score.  A null or empty text gets the
     score of a text without known terms; without any usable label that is 0.
 
@@ -61,8 +61,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit the model on the hashed terms of a bounded sample; the texts themselves stay on the executors."""
     usable = labels.where("toxic is not null and doc_id is not null").where(~_held_out())
     usable = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    part = LEARN_ROWS / max(1, usable.count())
-    drawn = usable.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53) < part).limit(LEARN_ROWS)
+    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_ROWS)
 
     def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms = Terms(np.arange(BUCKETS))
@@ -98,7 +97,8 @@ class FactorizationMachine:
     """Logistic model of the terms present: a weight for each, and a product of factors for each pair."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, batch: int = 128) -> None:
-        kept = telling_terms(rows, labels)
+        alone = telling_terms(rows, labels)
+        kept = np.union1d(alone, telling_pairs(rows, labels))
         self.place = np.full(BUCKETS, -1, np.int32)
         self.place[kept] = np.arange(len(kept))
         rows = [self.place[r] for r in rows]
@@ -156,14 +156,77 @@ def telling_terms(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
     Most words are too rare to learn from; left in, they would let the model remember single documents.
     """
+    met, toxic = _counts(rows, labels)
+    return np.flatnonzero(_gain(met, toxic, labels) > np.log(max(2, np.count_nonzero(met >= 4))))
+
+
+def telling_pairs(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Terms of pairs that, met together, tell more about the label than the better of the two alone.
+
+    The surplus must exceed what chance explains, given how many pairs there
+    are.  Only pairs that share enough documents of the rarer label can reach
+    it, so all others are left after a look at those documents.  Copies count
+    once, since they would make any of their words look like pairs.
+    """
+    first = _without_copies(rows)
+    rows, labels = [rows[i] for i in first], np.asarray(labels)[first]
+    if not 0 < labels.sum() < len(labels):
+        return np.empty(0, np.int64)
+    rare = labels == (labels.mean() <= 0.5)
+    met, toxic = _counts(rows, labels)
+    gain = _gain(met, toxic, labels)
+    in_rare = np.bincount(np.concatenate([r for r, x in zip(rows, rare) if x]), minlength=BUCKETS)
+    chance = 2 * np.log(max(2, np.count_nonzero(met >= 4)))
+    least = max(4, int(np.ceil(chance / -np.log(rare.mean()))))
+    terms = np.flatnonzero(in_rare >= least)
+    column = np.full(BUCKETS, -1, np.int64)
+    column[terms] = np.arange(len(terms))
+
+    def presence(chosen: np.ndarray) -> np.ndarray:
+        """One bit per term and document, 64 documents a number."""
+        bits = np.zeros((len(terms), -(-len(chosen) // 64)), np.uint64)
+        for at, i in enumerate(chosen):
+            own = column[rows[i]]
+            bits[own[own >= 0], at // 64] |= np.uint64(1 << at % 64)
+        return bits
+
+    few, rest = presence(np.flatnonzero(rare)), presence(np.flatnonzero(~rare))
+    found = np.zeros(len(terms), bool)
+    for i in range(len(terms) - 1):
+        both_rare = np.bitwise_count(few[i + 1 :] & few[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(both_rare >= least)
+        both_rare, near = both_rare[near], near + i + 1
+        both = both_rare + np.bitwise_count(rest[near] & rest[i]).sum(axis=1, dtype=np.int64)
+        surplus = _gain(both, both_rare, rare) - np.maximum(gain[terms[near]], gain[terms[i]])
+        telling = near[surplus > chance]
+        found[telling] = True
+        found[i] |= len(telling) > 0
+    return terms[found]
+
+
+def _without_copies(rows: list[np.ndarray], same: int = 8) -> list[int]:
+    """Rows whose ``same`` lowest and highest hashed terms are both new; near copies mostly agree in one of them."""
+    seen, first = set(), []
+    for i, terms in enumerate(rows):
+        ends = {(0, terms[:same].tobytes()), (1, terms[-same:].tobytes())}
+        if not ends & seen:
+            first.append(i)
+        seen |= ends
+    return first
+
+
+def _counts(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and toxic documents of every term."""
     flat = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
-    met = np.bincount(flat, minlength=BUCKETS)
-    toxic = np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), BUCKETS)
+    return np.bincount(flat, minlength=BUCKETS), np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), BUCKETS)
+
+
+def _gain(met: np.ndarray, marked: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much likelier the labels of ``met`` documents, ``marked`` of them 1, are at their own rate than at that of all."""
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(toxic * np.log(toxic / (met * share)))
-        gain += np.nan_to_num((met - toxic) * np.log((met - toxic) / (met * (1 - share))))
-    return np.flatnonzero(gain > np.log(max(2, np.count_nonzero(met >= 4))))
+        gain = np.nan_to_num(marked * np.log(marked / (met * share)))
+        return gain + np.nan_to_num((met - marked) * np.log((met - marked) / (met * (1 - share))))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

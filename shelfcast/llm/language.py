@@ -57,13 +57,16 @@ def learn(rows: DataFrame) -> Phrases:
     for lang, n in counts.items():
         chance = F.when(F.col("lang") == lang, F.lit(wanted / n)).otherwise(chance)
     drawn = rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53) < chance)
-    sample = drawn.select("lang", "doc_id", F.substring("text", 1, LEARN_PART).alias("text")).toPandas()
+    # From a hashed place on, because many texts open with the same headers.
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - LEARN_PART, F.lit(0)) + 1)
+    part = F.substring("text", (place + 1).cast("int"), F.lit(LEARN_PART))
+    sample = drawn.select("lang", "doc_id", part.alias("text")).toPandas()
     texts = {lang: " ".join(g.sort_values("doc_id")["text"]) for lang, g in sample.groupby("lang", sort=True)}
     return Phrases(texts)
 
 
 class Phrases:
-    """For each language, a table that follows any phrase of its sample letter by letter."""
+    """For each language, an automaton that follows any phrase of its sample letter by letter."""
 
     def __init__(self, texts: dict[str, str]) -> None:
         self.letters = _letter_table()
@@ -97,12 +100,13 @@ class Phrases:
         live = (grid >= 0).sum(axis=1)
         cost = np.empty((len(self.langs), len(coded)))
         for k, (steps, bits) in enumerate(zip(self.steps, self.bits)):
+            first = steps[0, np.arange(steps.width)]
             at, phrases = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
             for letters, n in zip(grid, live):
                 to = steps[at[:n], letters[:n]]
                 stop = to == 0
                 phrases[:n] += stop
-                at[:n] = np.where(stop, steps[0, letters[:n]], to)
+                at[:n] = np.where(stop, first[letters[:n]], to)
             cost[k] = np.bincount(owner, phrases, len(coded)) * bits / np.maximum(sizes, 1)
         best = cost.argmin(axis=0)
         ranked = np.sort(cost, axis=0)
@@ -111,8 +115,52 @@ class Phrases:
         return [self.langs[b] if x else "und" for b, x in zip(best, lettered)], np.where(lettered, score, 0.0)
 
 
-def suffix_automaton(text: list[int], width: int) -> np.ndarray:
-    """Transitions of the automaton that accepts every substring of ``text``: state by letter, 0 for none.
+class Steps:
+    """Transitions of an automaton; ``steps[state, letter]`` is the next state, 0 for none.
+
+    Only transitions that exist take room: all states share one row of slots,
+    in which each has an offset such that its letters fall on slots of its own.
+    So the size follows the text, not the number of different letters.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], width: int) -> None:
+        self.width = width
+        self.offset = np.zeros(len(steps), np.int32)
+        taken = bytearray(4 * width + sum(map(len, steps)))
+        at = size = 0
+        for state in sorted((i for i, to in enumerate(steps) if len(to) > 1), key=lambda i: -len(steps[i])):
+            letters = sorted(steps[state])
+            if len(letters) != size:
+                at, size = 0, len(letters)
+            while True:
+                at = taken.find(0, at + letters[0]) - letters[0]
+                if at + 2 * width >= len(taken):
+                    taken.extend(bytes(len(taken)))
+                if at >= 0 and not any(taken[at + x] for x in letters):
+                    break
+                at += 1
+            self.offset[state] = at
+            for x in letters:
+                taken[at + x] = 1
+        single = [i for i, to in enumerate(steps) if len(to) == 1]
+        taken.extend(bytes(len(single)))
+        free = np.flatnonzero(np.frombuffer(taken, np.uint8)[width:] == 0)[: len(single)] + width
+        self.offset[single] = free - np.array([next(iter(steps[i])) for i in single], np.int64)
+        self.owner = np.full(self.offset.max() + width, -1, np.int32)
+        self.target = np.zeros(len(self.owner), np.int32)
+        for state, to in enumerate(steps):
+            for letter, target in to.items():
+                slot = self.offset[state] + letter
+                self.owner[slot], self.target[slot] = state, target
+
+    def __getitem__(self, key: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        state, letter = key
+        slot = self.offset[state] + letter
+        return np.where(self.owner[slot] == state, self.target[slot], 0)
+
+
+def suffix_automaton(text: list[int], width: int) -> Steps:
+    """The automaton that accepts every substring of ``text``.
 
     Letters are below ``width``; state 0 is the start, to which no transition leads.
     """
@@ -141,11 +189,7 @@ def suffix_automaton(text: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.zeros((len(link), width), np.int32)
-    for state, to in enumerate(step):
-        if to:
-            table[state, list(to)] = list(to.values())
-    return table
+    return Steps(step, width)
 
 
 def _letter_table() -> np.ndarray:

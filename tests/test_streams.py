@@ -105,3 +105,13 @@ def test_request_stream_answers_each_request_once(spark, odd_dir, split_dir):
 def test_score_request_stream_equals_batch_scoring(spark, odd_dir):
     expected = modeling.score_stock_requests(spark, odd_dir).toPandas()
     assert_same_rows(streams.score_request_stream(spark, odd_dir), expected)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path):
+    for name in ("daily_sales", "stock_requests"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        _split_copy(odd_dir, name, 2, str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert_same_rows(streams.stream_sales_feed(spark, folder), sales.clean_sales_of(spark, odd_dir).toPandas())
+    expected = modeling.score_stock_requests(spark, folder).toPandas()
+    assert_same_rows(streams.score_request_stream(spark, folder), expected)

@@ -25,3 +25,18 @@ def test_a_tree_splits_where_the_target_jumps_and_reads_leaf_quantiles(spark):
     np.testing.assert_allclose(packed.loss(lambda left: np.abs(left[:, 0]), held=True), expected, rtol=1e-9)
     assert node_of(np.array([[9, 0]], np.uint8), tree.levels).tolist() == [1]
     packed.release()
+
+
+def test_a_tree_reads_only_the_outputs_it_is_fitted_to(spark):
+    rows = spark.range(20_000, numPartitions=3).selectExpr(
+        "double(id % 10) AS a", "double(id % 7) AS b", "IF(id % 7 > 2, 50D, 0D) + IF(id % 10 > 4, 9D, 0D) AS y", "id % 5 = 0 AS held")
+    packed = PackedRows(rows, [F.col("a"), F.col("b")], [F.lit(0), F.col("y")], F.col("held"), 32)
+
+    def target(left):
+        assert left.shape[1] == 1
+        return left[:, 0]
+
+    tree = packed.grow(target, 2, 100, [1])
+    # Both inputs are counted as digits of one number; each still gets its own sums.
+    np.testing.assert_allclose(tree.means, [0, 9, 50, 59], atol=1e-9)
+    packed.release()

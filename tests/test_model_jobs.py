@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.point import BoostingSettings, best_round, fit_with_patience
+from shelfcast.models.point import BoostingSettings, best_round, fit_point, fit_with_patience
 from shelfcast.operators import splits
 from shelfcast.operators.features import CATEGORICAL_INPUTS, MODEL_INPUTS
 from shelfcast.plans import modeling, sales
@@ -191,3 +191,12 @@ def test_walk_forward_backtest_scores_every_fold_month(spark):
         assert r["mae"] >= 0 and r["rmse"] >= r["mae"] - 1e-9
     # A smooth weekly pattern is learnable: every fold's error stays far below the series level.
     assert max(r["mae"] for r in got.values()) < 10.0
+
+
+def test_absolute_error_rounds_reach_far_levels(spark):
+    rows = spark.range(4000).selectExpr(
+        "double(id % 10) AS sales_rolling_mean_7", "double(id % 7) AS sales_rolling_mean_30",
+        "IF(id % 10 > 4, 1000D, 0D) + IF(id % 7 > 2, 300D, 0D) AS sales")
+    inputs = ["sales_rolling_mean_7", "sales_rolling_mean_30"]
+    model = fit_point(rows, BoostingSettings(loss="absolute", rounds=12, depth=1, rate=0.5), inputs=inputs)
+    assert model.transform(rows).agg(F.avg(F.abs(F.col("sales") - F.col("prediction")))).first()[0] < 60

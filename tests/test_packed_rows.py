@@ -40,3 +40,14 @@ def test_a_tree_reads_only_the_outputs_it_is_fitted_to(spark):
     # Both inputs are counted as digits of one number; each still gets its own sums.
     np.testing.assert_allclose(tree.means, [0, 9, 50, 59], atol=1e-9)
     packed.release()
+
+
+def test_a_task_returns_its_sums_as_one_row(spark, monkeypatch):
+    rows = spark.range(1000, numPartitions=3).selectExpr("double(id % 10) AS a", "double(id) AS y", "id % 5 = 0 AS held")
+    packed = PackedRows(rows, [F.col("a")], [F.col("y")], F.col("held"), 32)
+    found, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: found.append(to_arrow(df)) or found[-1])
+    total = packed.sums(lambda codes, left: np.bincount(left[:, 0].astype(int), minlength=1000), 1000)
+    np.testing.assert_array_equal(total, np.arange(1000) % 5 > 0)
+    assert found[0].num_rows <= packed.state.rdd.getNumPartitions()
+    packed.release()

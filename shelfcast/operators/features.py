@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import with_calendar
+from shelfcast.operators.cleaning import spread
 from shelfcast.sources.sinks import scratch_table
 
 SERIES = ["store", "item"]
@@ -103,10 +104,10 @@ def feature_table(clean: DataFrame) -> DataFrame:
     """The training feature table: calendar parts, row lags, trailing means and profiles.
 
     Profiles are means over all clean rows, computed before the warm-up rows
-    (those with a NULL lag or mean) are dropped.
+    (those with a NULL lag or mean) are dropped.  ``clean`` is read several times,
+    so it should be stored.  Calendar parts follow the lags, which sort the rows.
     """
-    cal = with_calendar(clean)
-    lagged = row_lags(cal)
+    lagged = with_calendar(row_lags(spread(clean, *SERIES)))
     full = attach_profiles(lagged, clean)
     return full.dropna().select(
         "date",
@@ -163,7 +164,7 @@ def refresh_features(stored: DataFrame, clean: DataFrame, changed: DataFrame) ->
     anew from one aggregate each.
     """
     kept = stored.drop("item_avg_sales", "store_avg_sales").join(changed, SERIES, "left_anti")
-    again = row_lags(with_calendar(clean.join(changed, SERIES, "left_semi"))).dropna()
+    again = with_calendar(row_lags(clean.join(changed, SERIES, "left_semi"))).dropna()
     return attach_profiles(kept.unionByName(again), clean).select(*stored.columns)
 
 
@@ -220,9 +221,9 @@ def fold_features(clean: DataFrame, cutoff, keep_side: bool = True) -> DataFrame
     c = F.lit(cutoff).cast("date")
     train = clean.where(F.col("date") < c)
     test = clean.where(F.col("date") >= c)
-    lagged = row_lags(with_calendar(train, with_day=False)).dropna(subset=FEATURE_COLUMNS)
+    lagged = with_calendar(row_lags(train), with_day=False).dropna(subset=FEATURE_COLUMNS)
     nulls = [F.lit(None).cast("double").alias(f) for f in FEATURE_COLUMNS]
-    test_rows = with_calendar(test, with_day=False).select("*", *nulls)
+    test_rows = with_calendar(test.select("*", *nulls), with_day=False)
     both = lagged.withColumn("side", F.lit("train")).unionByName(test_rows.withColumn("side", F.lit("test")))
     full = attach_profiles(both, train)
     return full.select(
